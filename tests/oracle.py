@@ -22,7 +22,9 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if not isinstance(v, (np.ndarray, list, tuple, dict, str, bytes)) and pd.isna(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
