@@ -59,3 +59,41 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row per key under ``order`` (for example the latest load of a record)."""
     return top_k_per_group(df, keys, order, 1)
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
+                   values: dict[str, Column | str], inclusive: bool = True) -> DataFrame:
+    """Add, per group of ``by``, the running sum of each value along ``order`` (a total order
+    within the group). ``inclusive=False`` gives the sum of the rows strictly before.
+
+    Computed like ``global_position``: range partitions on ``(by, order)``, local running sums
+    per range, range totals as a broadcast offset table (one row per partition), and each group's
+    starting total from a grouped minimum - so a group larger than any task is never gathered.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in [*by, *order]]
+    vals = {k: (F.col(v) if isinstance(v, str) else v) for k, v in values.items()}
+    base = df.withColumns({f"_v_{k}": v.cast("double") for k, v in vals.items()})
+    ranged = base.repartitionByRange(n, *cols).withColumn("_range", F.spark_partition_id())
+    w = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"_c_{k}": F.sum(f"_v_{k}").over(w) for k in vals}) \
+        .withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
+    totals = local.groupBy("_range").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in vals])
+    prior = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{k}").over(prior), F.lit(0.0)).alias(f"_o_{k}")
+                                         for k in vals])
+    glob = local.join(F.broadcast(offsets), "_range").withColumns(
+        {f"_g_{k}": F.col(f"_c_{k}") + F.col(f"_o_{k}") for k in vals})
+    if by:
+        first = F.struct(F.col("_range"), F.col("_local"))
+        starts = glob.groupBy(*by).agg(*[F.min_by(F.col(f"_g_{k}") - F.col(f"_v_{k}"), first).alias(f"_s_{k}")
+                                         for k in vals])
+        glob = glob.join(starts, list(by))
+    else:
+        glob = glob.withColumns({f"_s_{k}": F.lit(0.0) for k in vals})
+    out = glob.withColumns({
+        k: (F.col(f"_g_{k}") - F.col(f"_s_{k}") - (F.lit(0.0) if inclusive else F.col(f"_v_{k}")))
+        for k in vals})
+    drop = [c for c in out.columns if c.startswith(("_v_", "_c_", "_o_", "_g_", "_s_", "_t_"))]
+    return out.drop(*drop, "_range", "_local")
