@@ -43,7 +43,8 @@ def classification_report(pairs: DataFrame, by: Sequence[str], truth: str = "y",
     """Rows '0', '1', 'macro avg', 'weighted avg' and 'accuracy' per group; empty denominators give 0."""
     cells = confusion_cells(pairs, by, truth, pred)
     wide = cells.groupBy(*by).agg(*[
-        F.sum(F.when((F.col("true_class") == t) & (F.col("predicted_class") == p), F.col("n"))).alias(f"n{t}{p}")
+        F.coalesce(F.sum(F.when((F.col("true_class") == t) & (F.col("predicted_class") == p), F.col("n"))),
+                   F.lit(0)).alias(f"n{t}{p}")
         for t in (0, 1) for p in (0, 1)])
     total = F.col("n00") + F.col("n01") + F.col("n10") + F.col("n11")
     per_class = []
@@ -53,15 +54,19 @@ def classification_report(pairs: DataFrame, by: Sequence[str], truth: str = "y",
         prec, rec = _safe(tp, tp + fp), _safe(tp, tp + fn)
         per_class.append((prec, rec, _safe(2 * prec * rec, prec + rec), tp + fn))
     (p0, r0, f0, s0), (p1, r1, f1, s1) = per_class
+    def row(label, prec, rec, f1, support):
+        return F.struct(F.lit(label).alias("row_label"), prec.cast("double").alias("precision"),
+                        rec.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                        support.cast("long").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("row_label"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"),
-                 s0.cast("long").alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1, s1.cast("long")),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total.cast("long")),
-        F.struct(F.lit("weighted avg"), _safe(p0 * s0 + p1 * s1, total), _safe(r0 * s0 + r1 * s1, total),
-                 _safe(f0 * s0 + f1 * s1, total), total.cast("long")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 _safe(F.col("n00") + F.col("n11"), total), total.cast("long")))
+        row("0", p0, r0, f0, s0),
+        row("1", p1, r1, f1, s1),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+        row("weighted avg", _safe(p0 * s0 + p1 * s1, total), _safe(r0 * s0 + r1 * s1, total),
+            _safe(f0 * s0 + f1 * s1, total), total),
+        row("accuracy", none, none, _safe(F.col("n00") + F.col("n11"), total), total))
     return wide.select(*by, F.explode(rows).alias("r")).select(*by, "r.*")
 
 
