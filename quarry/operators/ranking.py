@@ -23,7 +23,9 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     """Add ``name`` = 1-based position of each row in ``order``, which must be a total order.
 
     Two shuffles, both balanced: a range partitioning on the order and a regrouping of each
-    range into one window partition. No stage holds more than one range.
+    range into one window partition. No stage holds more than one range. The numbered ranges are
+    checkpointed (to ``spark.checkpoint.dir``) because the range bounds come from a sample and
+    the offsets must be computed from exactly the same ranges as the local numbers.
     """
     spark = df.sparkSession
     if num_ranges is None:
@@ -32,6 +34,8 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     ranged = df.repartitionByRange(num_ranges, *cols).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
+    # Materialise once: the range bounds come from a sample, so two recomputations could disagree.
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_range").agg(F.max("_local").alias("_n"))
     offsets = counts.select(
         "_range",
@@ -79,6 +83,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     w = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"_c_{k}": F.sum(f"_v_{k}").over(w) for k in vals}) \
         .withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
+    local = local.checkpoint(eager=True)
     totals = local.groupBy("_range").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in vals])
     prior = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{k}").over(prior), F.lit(0.0)).alias(f"_o_{k}")

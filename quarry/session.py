@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     # Per-group top-k filters (row_number <= k) are cut map-side up to this k.
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
