@@ -41,10 +41,14 @@ def parsed_response(df: DataFrame) -> DataFrame:
 
 
 def prediction_log(df: DataFrame, service: str, start: str, end: str) -> DataFrame:
-    """Logged inputs and predictions of one service with start <= received_ts < end."""
+    """Logged inputs and predictions of one service with start <= received_ts < end.
+
+    Filters run before de-duplication (repeats are exact copies), so they reach the scan.
+    """
     ts = F.col("received_ts")
     sel = df.filter((F.col("service") == service)
                     & (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    sel = sel.dropDuplicates(["request_id"])
     sel = parsed_response(sel).filter(F.col("_resp").isNotNull())
     return sel.select("request_id", "received_ts", "file_name", "payload",
                       F.col("_resp")["prediction"].alias("prediction"),
@@ -53,7 +57,8 @@ def prediction_log(df: DataFrame, service: str, start: str, end: str) -> DataFra
 
 def prediction_log_query(spark: SparkSession, folder: str) -> DataFrame:
     """Inputs and predictions logged by diabetes-svc-v2 during April 2024."""
-    return prediction_log(requests(spark, folder), "diabetes-svc-v2", "2024-04-01 00:00:00", "2024-05-01 00:00:00")
+    raw = read_table(spark, folder, "service_requests")
+    return prediction_log(raw, "diabetes-svc-v2", "2024-04-01 00:00:00", "2024-05-01 00:00:00")
 
 
 def scored_pairs(spark: SparkSession, folder: str) -> DataFrame:

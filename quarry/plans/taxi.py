@@ -34,13 +34,14 @@ def prepare_trips(trips: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     ``extra`` raw columns are carried along for jobs that need them (no join back to the raw table).
     """
-    t = unique_trips(trips)
     keep = (F.col("pickupLatitude").between(LAT_MIN, LAT_MAX)
             & F.col("pickupLongitude").between(LON_MIN, LON_MAX)
             & (F.col("tripDistance") >= DIST_MIN) & (F.col("tripDistance") < DIST_MAX)
             & (F.col("passengerCount") > 0) & (F.col("totalAmount") > 0))
     ts = F.col("lpepPickupDatetime")
-    return (t.filter(keep)
+    # Repeated rows are exact copies, so filtering before de-duplication is equivalent, and it lets
+    # the range predicates reach the Parquet scan.
+    return (unique_trips(trips.filter(keep))
             .select("trip_id", "vendorID", "passengerCount", "tripDistance", "totalAmount",
                     F.month(ts).alias("month_num"), F.dayofmonth(ts).alias("day_of_month"),
                     F.weekday(ts).alias("day_of_week"), F.hour(ts).alias("hour_of_day"), *extra))
