@@ -443,7 +443,8 @@ def tag_unauthorised_payment(spark: SparkSession, folder: str) -> DataFrame:
 def case_tags(log: DataFrame, cases: DataFrame) -> DataFrame:
     """All catalog tags per case, ``(case_id, tags array<string>)``, from one pass over the log.
 
-    The window and both aggregates are keyed by case, so they reuse the log's partitioning.
+    The windows and the aggregate are keyed by case, so they reuse the log's partitioning; the
+    approver and payer sets are bounded by the case's events.
     """
     stepped = (log.withColumn("_next", F.lead("activity").over(case_window()))
                .withColumn("_k", F.row_number().over(Window.partitionBy("case_id", "activity").orderBy(*CASE_ORDER)))
@@ -460,12 +461,12 @@ def case_tags(log: DataFrame, cases: DataFrame) -> DataFrame:
         _first_pos(RECEIVE).alias("_recv"), _first_pos(PAY).alias("_pay"),
         F.max(F.when(_is(TERMS) & (F.col("_k") == 1), F.col("_h"))).alias("_terms1"),
         F.max(F.when(_is(TERMS) & (F.col("_k") == 2), F.col("_h"))).alias("_terms2"),
-        F.bool_or(_is(PAY) & F.col("team").isNotNull() & (F.col("team") != F.lit(PAYMENT_TEAM))).alias("_unauth"))
-    one_user = (log.filter(F.col("resource").isNotNull()).groupBy("case_id", "resource")
-                .agg((F.bool_or(_is(APPROVE)) & F.bool_or(_is(PAY))).alias("_both"))
-                .groupBy("case_id").agg(F.bool_or("_both").alias("_one_user")))
+        F.bool_or(_is(PAY) & F.col("team").isNotNull() & (F.col("team") != F.lit(PAYMENT_TEAM))).alias("_unauth"),
+        F.collect_set(F.when(_is(APPROVE), F.col("resource"))).alias("_approvers"),
+        F.collect_set(F.when(_is(PAY), F.col("resource"))).alias("_payers"))
+    per_case = per_case.withColumn("_one_user", F.size(F.array_intersect("_approvers", "_payers")) > 0)
     large = cases.filter(F.col("amount") > F.lit(LARGE_AMOUNT)).select("case_id", F.lit(True).alias("_large"))
-    flags = per_case.join(one_user, "case_id", "left").join(large, "case_id", "left")
+    flags = per_case.join(large, "case_id", "left")
     unapproved_pay = (F.col("_n_pay") > 0) & (F.col("_n_approve") == 0)
     rules = [
         ("Details requested", F.col("_details")),
@@ -488,10 +489,10 @@ def case_tags(log: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def tag_score_summary_of(log: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
-    counts = (case_tags(log, cases).select(F.explode("tags").alias("tag"))
-              .groupBy("tag").agg(F.count(F.lit(1)).alias("_n")))
+    tags = case_tags(log, cases).checkpoint(eager=True)
+    counts = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("_n"))
     cat = catalog.dropDuplicates(["tag"]).select("tag_type", "tag", "tag_score")
-    joined = attach_totals(cat.join(counts, "tag", "left"), _n_cases(log))
+    joined = attach_totals(cat.join(counts, "tag", "left"), tags.agg(F.count(F.lit(1)).alias("_cases")))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     return joined.select("tag_type", "tag", "tag_score", n.alias("n_cases"),
                          (n / F.col("_cases")).alias("case_share"),
