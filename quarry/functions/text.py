@@ -16,7 +16,7 @@ SPACED_PUNCTUATION = ".,\"';_[]:*-"
 
 def split_whitespace(text: Column) -> Column:
     """Pieces between runs of white space, empty pieces dropped."""
-    return F.filter(F.split(text, WHITESPACE_RUN), lambda t: t != "")
+    return F.array_remove(F.split(text, WHITESPACE_RUN), "")
 
 
 def map_punctuation_to_space(text: Column) -> Column:

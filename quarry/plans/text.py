@@ -61,7 +61,7 @@ def fixed_width_line(word: Column, n: Column, width: int = 15) -> Column:
 
 
 def top_words(counts: DataFrame, k: int = 500) -> DataFrame:
-    """The k most frequent words (ties by word) with rank and report line."""
+    """The k most frequent words (ties by word) with rank and report line, from (word, n) counts."""
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
     top = totals.orderBy(F.col("n").desc(), F.col("word")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word"))).cast("int"))
@@ -69,8 +69,13 @@ def top_words(counts: DataFrame, k: int = 500) -> DataFrame:
 
 
 def word_frequency_report(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
-    """The corpus's 500 most frequent words after punctuation mapping, one fixed-width line each."""
-    return top_words(book_word_counts(spark, folder), k)
+    """The corpus's 500 most frequent words after punctuation mapping, one fixed-width line each.
+
+    Words are counted straight into corpus totals (map-side partial counts); the per-document
+    table is not needed for the report.
+    """
+    words = documents(spark, folder).select(F.explode(word_tokens(_text())).alias("word"), F.lit(1).alias("n"))
+    return top_words(words, k)
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -143,7 +148,8 @@ def sequence_words(text: Column) -> Column:
 
 def sequence_vocabulary(docs: DataFrame, top_words: int = 5000) -> DataFrame:
     """(word, rank, id) for the words whose id = rank + 3 stays below ``top_words``."""
-    words = docs.select(F.explode(sequence_words(_text())).alias("word"))
+    pieces = split_whitespace(delete_ascii_punctuation(F.lower(_text())))
+    words = docs.select(F.explode(pieces).alias("word")).filter(letters_only(F.col("word")))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     keep = max(top_words - 4, 0)
     top = counts.orderBy(F.col("n").desc(), F.col("word")).limit(keep)
