@@ -1,11 +1,11 @@
 """The diabetes classifier: training, regularisation search, explanation and batch scoring.
 
-Training is an MLlib pipeline (assembler + logistic regression). The reference's regularisation
-rate r (inverse strength C = 1 / r) on a summed loss equals MLlib's ``regParam = r / n`` on its
-mean loss without standardisation. Fitted pipelines are saved and versioned through
+Training is an MLlib pipeline (assembler + logistic regression). A regularisation rate r (inverse
+strength C = 1 / r) on a summed loss equals MLlib's ``regParam = r / n`` on its mean loss without
+standardisation. Fitted pipelines are saved and versioned through
 ``registry``; each training logs a run. Batch scoring parses one-record request payloads with
 Column expressions, rejects bad ones with a reason, and refuses to write when rejects exceed the
-error threshold (10 per 100 files in the source pipeline).
+error threshold (10 bad files per 100).
 """
 
 from __future__ import annotations

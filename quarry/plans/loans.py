@@ -1,6 +1,6 @@
 """Consumer loans: cleaning into a model table, missing values, default rates, bins and codes.
 
-The preparation follows the loan-default study: a binary repaid label, numeric term, mortgage
+The preparation builds a binary repaid label, numeric term, mortgage
 counts filled from the mean of loans with the same total_acc, rare ownership levels merged,
 postal code and credit-line year extracted, leaking or free-text columns dropped.
 """

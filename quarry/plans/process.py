@@ -488,6 +488,11 @@ def case_tags(log: DataFrame, cases: DataFrame) -> DataFrame:
     return flags.select("case_id", tags.alias("tags"))
 
 
+def case_tag_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case in the log: the catalog tags it carries, in catalog rule order (empty when none)."""
+    return case_tags(load_log(spark, folder), read_table(spark, folder, "process_cases"))
+
+
 def tag_score_summary_of(log: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
     tags = case_tags(log, cases).checkpoint(eager=True)
     counts = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("_n"))
@@ -809,3 +814,40 @@ SELECT m.measure, max(CASE WHEN y = 2023 THEN v END) AS value_2023, max(CASE WHE
        max(CASE WHEN y = 2024 THEN v END) - max(CASE WHEN y = 2023 THEN v END) AS difference
 FROM m LEFT JOIN long ON m.measure = long.measure GROUP BY m.measure
 """
+
+CASE_TAG_LIST_SQL = LOG_SQL + """,
+agg AS (SELECT case_id,
+          bool_or(activity = 'Request missing details') AS details, bool_or(team = 'Other') AS other,
+          count_if(activity = 'Final review') AS n_review, count_if(activity = 'Release payment') AS n_pay,
+          count_if(activity = 'Approve bill') AS n_approve,
+          arg_min(activity, k) AS first_act, arg_max(activity, k) AS last_act,
+          bool_or(activity = 'Final review' AND next_act = 'Release payment') AS review_to_pay,
+          arg_min(CASE WHEN activity = 'Receive bill' THEN event_ts END, CASE WHEN activity = 'Receive bill' THEN k END) AS recv,
+          arg_min(CASE WHEN activity = 'Release payment' THEN event_ts END, CASE WHEN activity = 'Release payment' THEN k END) AS pay,
+          bool_or(activity = 'Release payment' AND team IS NOT NULL AND team <> 'Treasury') AS unauth
+        FROM ordered GROUP BY case_id),
+terms AS (SELECT case_id, max(CASE WHEN j = 1 THEN h END) AS t1, max(CASE WHEN j = 2 THEN h END) AS t2 FROM (
+            SELECT case_id, (epoch_us(event_ts) - epoch_us(start_ts)) / 1e6 / 3600 AS h,
+                   row_number() OVER (PARTITION BY case_id ORDER BY event_ts, event_id) AS j
+            FROM log WHERE activity = 'Check contract terms') GROUP BY case_id),
+oneuser AS (SELECT DISTINCT case_id FROM log WHERE resource IS NOT NULL GROUP BY case_id, resource
+            HAVING bool_or(activity = 'Approve bill') AND bool_or(activity = 'Release payment')),
+flags AS (
+  SELECT a.case_id, [x FOR x IN [
+     CASE WHEN details THEN 'Details requested' END,
+     CASE WHEN other THEN 'Other team involved' END,
+     CASE WHEN n_review >= 2 THEN 'Repeated final review' END,
+     CASE WHEN n_pay >= 2 THEN 'Repeated payment' END,
+     CASE WHEN first_act <> 'Receive bill' THEN 'Wrong first step' END,
+     CASE WHEN last_act <> 'Close case' THEN 'Open case' END,
+     CASE WHEN n_pay > 0 AND n_approve = 0 THEN 'Paid without approval' END,
+     CASE WHEN review_to_pay THEN 'Review straight to payment' END,
+     CASE WHEN (epoch_us(pay) - epoch_us(recv)) / 1e6 / 86400 > 15 THEN 'Slow payment' END,
+     CASE WHEN t.t2 > t.t1 THEN 'Slower second terms check' END,
+     CASE WHEN c.amount > 750000 AND n_pay > 0 AND n_approve = 0 THEN 'Large bill paid unapproved' END,
+     CASE WHEN o.case_id IS NOT NULL THEN 'Approved and paid by one user' END,
+     CASE WHEN unauth THEN 'Payment by unauthorised team' END] IF x IS NOT NULL] AS tags
+  FROM agg a LEFT JOIN terms t ON a.case_id = t.case_id LEFT JOIN oneuser o ON a.case_id = o.case_id
+       LEFT JOIN process_cases c ON a.case_id = c.case_id)
+SELECT case_id, tags FROM flags
+"""

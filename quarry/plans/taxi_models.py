@@ -1,6 +1,6 @@
 """Fare model search: a leaderboard of regression families by five-fold cross-validation.
 
-The hosted automated search of the source tutorial becomes a fixed candidate list evaluated
+A hosted automated search is replaced by a fixed candidate list evaluated
 with MLlib's CrossValidator on a seeded fold column, over one cached feature table; the best
 candidate by cross-validated RMSE is refitted on all training rows, saved and scored on the
 held-out 20% by WAPE (sum of absolute errors over the sum of amounts).

@@ -38,3 +38,7 @@ def test_matches_sql(spark, sf001, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql, key):
     assert_same(job(spark, odd), sql, odd, key)
+
+
+def test_case_tag_list_matches_sql(spark, sf001):
+    assert_same(pm.case_tag_list(spark, sf001), pm.CASE_TAG_LIST_SQL, sf001, ["case_id"])
