@@ -53,6 +53,10 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
     The ``row_number() <= k`` filter is planned as a window group limit: every map task keeps only
     its own top k per group before the shuffle, so a hot group moves at most k rows per task.
     """
+    spark = df.sparkSession
+    limit_key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(limit_key, "1000")) < k:
+        spark.conf.set(limit_key, str(k))  # let the map-side limit apply to this k
     cols = _sort_columns(order)
     rn = rank_name or "_rank"
     ranked = df.withColumn(rn, F.row_number().over(Window.partitionBy(*by).orderBy(*cols)))

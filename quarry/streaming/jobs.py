@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quarry.plans import diabetes, requests as req
 from quarry.plans.diabetes_models import FEATURES, parse_payloads, scoring_model
 from quarry.operators.evaluation import class_probability
+from quarry.functions.time import epoch_micros, ntz_as_instant, utc_date, utc_midnight
 from quarry.session import fresh_work_path
 from quarry.sources import read_table
 from quarry.sources.tables import stream_table
@@ -59,7 +60,7 @@ def drift_bins_stream(spark: SparkSession, folder: str, max_files: int | None =
     ref, base_counts = diabetes.baseline_profile(base, diabetes.FEATURES)
     ref, base_counts = ref.checkpoint(eager=True), base_counts.checkpoint(eager=True)
     stream = stream_table(spark, stream_folder or folder, "patient_visits", static.schema, max_files)
-    stream = (stream.withColumn("event_ts", F.col("visit_date").cast("timestamp"))
+    stream = (stream.withColumn("event_ts", utc_midnight("visit_date"))
               .filter(F.col("visit_date") >= F.lit(diabetes.TARGET_START).cast("date")))
     long = diabetes.long_features(stream, diabetes.FEATURES, ["event_ts"])
     binned = long.join(F.broadcast(ref.select("feature", *diabetes.DECILES)), "feature").withColumn(
@@ -72,7 +73,7 @@ def drift_bins_stream(spark: SparkSession, folder: str, max_files: int | None =
 
 def drift_from_bins(closed: DataFrame, ref: DataFrame, base_counts: DataFrame) -> DataFrame:
     """Drift measures of closed weeks from their bin counts (the same formulas as the batch job)."""
-    wk = closed.select(F.col("w.start").cast("date").alias("week_start"), "feature", "bin", "_c", "_sum")
+    wk = closed.select(utc_date(F.col("w.start")).alias("week_start"), "feature", "bin", "_c", "_sum")
     stats = wk.groupBy("week_start", "feature").agg(F.sum("_c").alias("n_target"),
                                                    (F.sum("_sum") / F.sum("_c")).alias("target_mean"))
     grid = stats.select("week_start", "feature", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
@@ -171,14 +172,6 @@ OUTBOX_SCHEMA = StructType([StructField(c, LongType() if c == "request_id" else
 STATE_SCHEMA = StructType([StructField("last_emitted_us", LongType())])
 
 
-def _micros(ts) -> int:
-    """Microseconds since the epoch of a zone-less (UTC) pandas timestamp."""
-    t = pd.Timestamp(ts)
-    if t.tzinfo is not None:
-        t = t.tz_convert("UTC").tz_localize(None)
-    return int(t.value // 1000)
-
-
 def _emit_within_horizon(key, pdfs, state):
     """Emit a request unless an earlier emitted request of its reference lies within the horizon.
 
@@ -191,10 +184,10 @@ def _emit_within_horizon(key, pdfs, state):
     frames = [p for p in pdfs if not p.empty]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values(["submitted_ts", "request_id"])
+    rows = pd.concat(frames).sort_values(["event_us", "request_id"])
     keep = []
     for r in rows.itertuples(index=False):
-        ts = _micros(r.submitted_ts)
+        ts = int(r.event_us)
         if last is None or ts - last > HORIZON_SECONDS * 1_000_000:
             keep.append(r)
             last = ts
@@ -214,7 +207,7 @@ def queue_candidates(stream: DataFrame) -> DataFrame:
     checks = req._key_checks(req.QUEUE_KEYS) + [(known, "unknown queue")]
     rest = F.map_filter(F.col("_body"), lambda k, v: ~k.isin(*req.QUEUE_NAMED))
     return parsed.withColumn("reason", req.first_failure(checks)).filter(F.col("reason").isNull()).select(
-        "request_id", F.col("submitted_ts").cast("timestamp").alias("submitted_ts"),
+        "request_id", ntz_as_instant("submitted_ts").alias("submitted_ts"), epoch_micros("submitted_ts").alias("event_us"),
         name.alias("queue_name"), folder_id.alias("folder_id"), req.text_value("reference").alias("reference"),
         req.text_value("priority").alias("priority"), req.text_value("deadline").alias("due_date"),
         req.text_value("postpone").alias("defer_date"), F.to_json(rest).alias("specific_content"))

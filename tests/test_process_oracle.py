@@ -42,3 +42,13 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql, key):
 
 def test_case_tag_list_matches_sql(spark, sf001):
     assert_same(pm.case_tag_list(spark, sf001), pm.CASE_TAG_LIST_SQL, sf001, ["case_id"])
+
+
+@pytest.mark.parametrize("job,sql,key", [CASES[0], CASES[1], CASES[14]], ids=["case_summary", "activity_summary", "tag_throughput_limits"])
+def test_durations_do_not_depend_on_session_time_zone(spark, sf001, job, sql, key):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, sf001), sql, sf001, key)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
