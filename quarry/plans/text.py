@@ -8,6 +8,8 @@ merge). Document frequency joins are keyed by term, where adaptive execution spl
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -395,3 +397,18 @@ SELECT grid.class, grid.term, ln((coalesce(ct.c, 0) + 1) / (coalesce(tok.n, 0) +
 FROM grid LEFT JOIN ct ON ct.class = grid.class AND ct.term = grid.term LEFT JOIN tok ON tok.class = grid.class
      LEFT JOIN pri ON pri.class = grid.class, v
 """
+
+_PUNCT_SQL = string.punctuation.replace("'", "''")
+
+REVIEW_SEQUENCE_ENCODING_SQL = f"""
+WITH w AS (SELECT doc_id, list_filter(regexp_split_to_array(translate(lower(coalesce(text, '')), '{_PUNCT_SQL}', ''), '{_WS}'),
+                                      lambda x: regexp_full_match(x, '\\p{{L}}+')) AS words FROM documents),
+freq AS (SELECT word, count(*) AS n FROM (SELECT unnest(words) AS word FROM w) GROUP BY word),
+vocab AS (SELECT word, row_number() OVER (ORDER BY n DESC, word) + 3 AS id FROM freq),
+ids AS (SELECT w.doc_id, list_concat([1], coalesce(list(CASE WHEN v.id < 5000 THEN v.id ELSE 2 END ORDER BY p.pos), [])) AS raw
+        FROM w LEFT JOIN (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS pos FROM w) p USING (doc_id)
+        LEFT JOIN vocab v ON v.word = p.word GROUP BY w.doc_id)
+SELECT doc_id, CAST(list_concat(list_resize(CAST([] AS BIGINT[]), greatest(0, 500 - len(raw)), 0),
+                                 CASE WHEN len(raw) > 500 THEN raw[len(raw) - 499:] ELSE raw END) AS INTEGER[]) AS seq
+FROM ids
+"""

@@ -78,3 +78,7 @@ def test_links_after_heading(spark):
     assert got == [tx.BOOK_SITE + "/ebooks/11" + tx.BOOK_SUFFIX, tx.BOOK_SITE + "/ebooks/13" + tx.BOOK_SUFFIX]
     every = [r.href for r in tx.extract_links(pages).orderBy("position").collect()]
     assert every == ["/ebooks/1", "/ebooks/11", "/ebooks/13", "/ebooks/14"]
+
+
+def test_sequence_encoding_matches_sql(spark, sf001):
+    assert_same(tx.review_sequence_encoding(spark, sf001), tx.REVIEW_SEQUENCE_ENCODING_SQL, sf001, ["doc_id"])
