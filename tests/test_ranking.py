@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from quarry.operators.ranking import global_position, running_totals, top_k_per_group
 from quarry.operators.stats import exact_percentiles
 

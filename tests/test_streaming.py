@@ -2,7 +2,6 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import diabetes, diabetes_models, requests

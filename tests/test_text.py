@@ -42,7 +42,6 @@ def test_whitespace_split_matches_python(spark):
 
 
 def test_sequence_encoding_matches_python(spark, sf001):
-    import re
     import string as s
     docs = duck_over(sf001).execute("SELECT doc_id, text FROM documents").fetchall()
     words = {d: [w for w in (t or "").lower().translate(str.maketrans("", "", s.punctuation)).split() if w.isalpha()]
