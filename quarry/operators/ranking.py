@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def _sort_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -35,7 +37,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
     # Materialise once: the range bounds come from a sample, so two recomputations could disagree.
-    local = local.checkpoint(eager=True)
+    local = materialize(local)
     counts = local.groupBy("_range").agg(F.max("_local").alias("_n"))
     offsets = counts.select(
         "_range",
@@ -87,7 +89,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     w = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"_c_{k}": F.sum(f"_v_{k}").over(w) for k in vals}) \
         .withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
-    local = local.checkpoint(eager=True)
+    local = materialize(local)
     totals = local.groupBy("_range").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in vals])
     prior = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{k}").over(prior), F.lit(0.0)).alias(f"_o_{k}")

@@ -24,6 +24,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, Lon
 
 from quarry.operators.ridge import design_matrix, fit_stats
 from quarry.operators.stats import exact_percentiles
+from quarry.session import materialize
 from quarry.plans.demand import EVENTS, YEARLY_ORDER, YEARLY_PERIOD, WEEKLY_ORDER, WEEKLY_PERIOD, calendar_days, fourier, snapshot
 
 N_CHANGEPOINTS = 25
@@ -164,7 +165,7 @@ def fit_states(train_x: DataFrame, keys: list[str], penalty: np.ndarray, target:
 
     day = F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).alias("_day")
     # One fit per group: states feed several joins, so they are written once to the checkpoint folder.
-    return train_x.select(*keys, "x", target, day).groupBy(*keys).applyInPandas(fit, schema).checkpoint(eager=True)
+    return materialize(train_x.select(*keys, "x", target, day).groupBy(*keys).applyInPandas(fit, schema))
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -427,7 +428,7 @@ def update_states(state: DataFrame, spans: DataFrame, new_rows: DataFrame, keys:
         cal = (list(o["cal_h"]) if o["cal_h"] is not None else [], list(o["cal_z"]) if o["cal_z"] is not None else [])
         return pd.DataFrame([_state_row({k: o[k] for k in keys}, gram, xty, yty, n, scale, penalty, band=band, cal=cal)])
 
-    return new_x.groupBy(*keys).cogroup(state.groupBy(*keys)).applyInPandas(update, schema).checkpoint(eager=True)
+    return materialize(new_x.groupBy(*keys).cogroup(state.groupBy(*keys)).applyInPandas(update, schema))
 
 
 def incremental_update_of(hist: DataFrame, new_days: int = 28, horizon: int = HORIZON) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
 from quarry.functions.time import days_between, hours_between
 from quarry.operators.ranking import global_position
 from quarry.operators.stats import attach_totals, exact_percentiles
+from quarry.session import materialize
 from quarry.sources import read_table
 
 PROCESS_EVENTS_SCHEMA = StructType([
@@ -494,7 +495,7 @@ def case_tag_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_score_summary_of(log: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
-    tags = case_tags(log, cases).checkpoint(eager=True)
+    tags = materialize(case_tags(log, cases))
     counts = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("_n"))
     cat = catalog.dropDuplicates(["tag"]).select("tag_type", "tag", "tag_score")
     joined = attach_totals(cat.join(counts, "tag", "left"), tags.agg(F.count(F.lit(1)).alias("_cases")))

@@ -62,3 +62,18 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Checkpoint ``df`` eagerly into the shared folder and return the checkpointed frame.
+
+    Uses the context's checkpoint folder, or ``spark.checkpoint.dir`` when the context has none yet;
+    never invents a folder.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(path)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,7 @@ from quarry.plans import diabetes, requests as req
 from quarry.plans.diabetes_models import FEATURES, parse_payloads, scoring_model
 from quarry.operators.evaluation import class_probability
 from quarry.functions.time import epoch_micros, ntz_as_instant, utc_date, utc_midnight
-from quarry.session import fresh_work_path
+from quarry.session import fresh_work_path, materialize
 from quarry.sources import read_table
 from quarry.sources.tables import stream_table
 
@@ -58,7 +58,7 @@ def drift_bins_stream(spark: SparkSession, folder: str, max_files: int | None =
     base = static.filter(F.col("visit_date").between(F.lit(diabetes.BASELINE_START).cast("date"),
                                                     F.lit(diabetes.BASELINE_END).cast("date")))
     ref, base_counts = diabetes.baseline_profile(base, diabetes.FEATURES)
-    ref, base_counts = ref.checkpoint(eager=True), base_counts.checkpoint(eager=True)
+    ref, base_counts = materialize(ref), materialize(base_counts)
     stream = stream_table(spark, stream_folder or folder, "patient_visits", static.schema, max_files)
     stream = (stream.withColumn("event_ts", utc_midnight("visit_date"))
               .filter(F.col("visit_date") >= F.lit(diabetes.TARGET_START).cast("date")))
