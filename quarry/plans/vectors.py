@@ -38,6 +38,12 @@ def vectors(spark: SparkSession, folder: str) -> DataFrame:
     return e.filter(ok).select("vec_id", v.alias("v"), "label")
 
 
+def as_vector(col: str = "v") -> Column:
+    """The array as an MLlib vector. Null-safe: the optimizer may evaluate the conversion before the
+    filter that removes malformed rows, and those rows never reach a result."""
+    return array_to_vector(F.coalesce(F.col(col), F.array_repeat(F.lit(0.0), DIM)))
+
+
 def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
 
@@ -98,7 +104,7 @@ def lloyd(df: DataFrame, centres: list[list[float]], max_steps: int = 200) -> tu
 
 def kmeans_sweep(df: DataFrame, ks: range = range(2, 10), seed: int = 0) -> DataFrame:
     spark = df.sparkSession
-    data = df.select("vec_id", "v", array_to_vector("v").alias("features")).cache()
+    data = df.select("vec_id", "v", as_vector("v").alias("features")).cache()
     rows = []
     for k in ks:
         model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(data)
@@ -174,10 +180,10 @@ def named_predictions(scored: DataFrame, labels: DataFrame | None = None) -> Dat
 def digit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-class multinomial logistic regression over the vectors, evaluated on held-out rows."""
     train, test = split_vectors(vectors(spark, folder))
-    train = train.withColumn("features", array_to_vector("v")).cache()
+    train = train.withColumn("features", as_vector("v")).cache()
     model = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=200,
                                regParam=1e-3).fit(train)
-    scored = model.transform(test.withColumn("features", array_to_vector("v")))
+    scored = model.transform(test.withColumn("features", as_vector("v")))
     s = multiclass_summary(scored)
     out = metric_table(spark, {"accuracy": s["accuracy"], "macro_f1": s["macro_f1"], "n_train": train.count(),
                                "n_test": test.count()})
@@ -215,7 +221,7 @@ def vector_kernel_svm(spark: SparkSession, folder: str, n_landmarks: int = LANDM
 
 def neighbour_graph(df: DataFrame, neighbours: int = 10, bucket_length: float = 2.0, max_distance: float = 4.0) -> DataFrame:
     """Edges (src, dst, weight) to each row's nearest candidates, found with random-projection LSH."""
-    data = df.select(F.col("vec_id").alias("id"), array_to_vector("v").alias("features"))
+    data = df.select(F.col("vec_id").alias("id"), as_vector("v").alias("features"))
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
                                       numHashTables=4, seed=0).fit(data)
     pairs = lsh.approxSimilarityJoin(data, data, max_distance, distCol="dist").select(

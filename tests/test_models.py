@@ -131,3 +131,10 @@ def test_recommendations_per_user(spark, sf001):
     out = recommend.product_recommendations(spark, sf001)
     per = out.groupBy("user").agg(F.collect_list("rank").alias("r")).collect()
     assert per and all(sorted(r.r) == list(range(1, 11)) for r in per)
+
+
+def test_graph_clusters_on_odd_rows(spark, odd):
+    out = vectors.neighbour_graph_clusters(spark, odd)
+    n = vectors.vectors(spark, odd).count()
+    assert out.count() == n and out.select("vec_id").distinct().count() == n
+    assert {r.cluster for r in out.collect()} <= {0, 1, None}
