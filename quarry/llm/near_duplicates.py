@@ -43,7 +43,7 @@ class NearDuplicateRule:
     band_values: int = 5
     seed: int = 11
     leaders: int = 4
-    block: int = 256
+    block: int = 1024
 
 
 def _multipliers(rule: NearDuplicateRule) -> np.ndarray:
