@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -115,24 +116,27 @@ def unpack_ids(data: bytes, offsets: np.ndarray, count: int, table: tuple[np.nda
 def encode_texts(column: pa.Array, tokenizer) -> Iterator[np.ndarray]:
     """Token ids of each text, equal to encoding it whole.
 
-    For tokenizers that split on white space and drop it: each different word of a batch is encoded
-    once, which is most of the work on natural text.
+    For tokenizers that lower the case, split on white space and drop it: each different word of a few
+    megabytes of text is encoded once, which is most of the work on natural text.
     """
-    for start, stop, data, offsets in pieces(column, 8 << 20):
+    for start, stop, data, offsets in pieces(column, 4 << 20):
         found = find_words(data, offsets, NON_SPACE)
-        sizes = found.end - found.start
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        inside = np.repeat(found.start - bounds[:-1], sizes) + np.arange(bounds[-1])
-        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[inside]))
-        coded = words.dictionary_encode()
-        each = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        length = np.array([len(e) for e in each], np.int64)
-        flat = np.array([x for e in each for x in e], np.uint32)
-        first = np.cumsum(length) - length
-        picked = coded.indices.to_numpy()
-        count = length[picked] if len(picked) else np.zeros(0, np.int64)
+        # Names of special tokens count in their exact case, so words that may hold one stand for themselves.
+        marks = np.concatenate([[0], np.cumsum(data == ord("<"))])
+        special = np.flatnonzero(marks[found.end] > marks[found.start])
+        found.hashes[special] = special
+        _, example, picked = np.unique(found.hashes, return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        words = [raw[s:e].decode() for s, e in zip(found.start[example].tolist(), found.end[example].tolist())]
+        flat, length = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
+        for at in range(0, len(words), 8192):
+            each = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + 8192], add_special_tokens=False)]
+            length[at:at + len(each)] = list(map(len, each))
+            flat.append(np.fromiter(chain.from_iterable(each), np.uint32))
+        ids = np.concatenate(flat)
+        count = length[picked]
         total = np.concatenate([[0], np.cumsum(count)])
-        ids = flat[np.repeat(first[picked] - total[:-1], count) + np.arange(total[-1])] if total[-1] else flat[:0]
+        ids = ids[np.repeat((np.cumsum(length) - length)[picked] - total[:-1], count) + np.arange(total[-1])]
         for i in range(stop - start):
             yield ids[total[found.first[i]]:total[found.first[i + 1]]]
 
@@ -153,11 +157,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(shared.value)
         for batch in batches:
-            ids = [np.append(x, np.uint32(end_id)).astype("<u4") for x in encode_texts(batch.column(1), tokenizer)]
-            small = [x.astype("<u2") if x.max() < 1 << 16 else x for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in small], pa.binary())],
-                names=["doc_id", "n_tokens", "ids"])
+            sizes, coded = [], []
+            for ids in encode_texts(batch.column(1), tokenizer):
+                ids = np.append(ids, np.uint32(end_id))
+                sizes.append(len(ids))
+                coded.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(coded, pa.binary())],
+                                             names=["doc_id", "n_tokens", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows.mapInArrow(tokenise, "doc_id long, n_tokens long, ids binary").write.parquet(f"{path}/ids")
