@@ -1,7 +1,7 @@
 """Secrets in texts, with credentials put together from parts.
 
 Some patterns are enough by themselves: assignments to password-like names, cloud access keys and long
-hexadecimal strings. Others are everyday text unless they come together: a user name, a short secret
+hexadecimal strings. Others are ordinary text unless they come together: a user name, a short secret
 and a host name within a few lines are a working login. Such weak candidates are reported only where a
 complementary part stands within ``reach`` characters of them. The parts meet in a join on text and
 block of positions, after each block has been reduced to its outermost positions per role, so a text
