@@ -31,7 +31,7 @@ def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str
 
 
 def derive(df: DataFrame, exprs: dict[str, Column | str]) -> DataFrame:
-    """Add or replace columns from Column or SQL expressions (divisions by zero give null via try_divide)."""
+    """Add or replace columns from Column or SQL expressions (write divisions that may meet a zero as try_divide)."""
     return df.withColumns({k: (F.expr(v) if isinstance(v, str) else v) for k, v in exprs.items()})
 
 

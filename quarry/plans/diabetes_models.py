@@ -88,7 +88,8 @@ def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
         results.append((rate, auc))
         models[rate] = model
     best = sorted(results, key=lambda r: (-(r[1] if r[1] is not None else float("-inf")), r[0]))[0][0]
-    registry.register_model(spark, models[best], MODEL_NAME + "_tuned")
+    version, _ = registry.register_model(spark, models[best], MODEL_NAME + "_tuned")
+    registry.log_run(spark, "diabetes-tuning", MODEL_NAME + "_tuned", {"regularization": best}, {"AUC": dict(results)[best]}, version)
     train_rows.unpersist()
     test_rows.unpersist()
     return spark.createDataFrame([(r, a, r == best) for r, a in results], "reg_rate double, auc double, is_best boolean")
@@ -131,7 +132,7 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     """Adds the eight features as doubles and ``reason`` (null when the payload is valid)."""
     text = F.regexp_replace(F.coalesce(F.col("payload"), F.lit("")), r"^\s+|\s+$", "")
     fields = F.split(text, ",", -1)
-    bad_field = F.exists(fields, lambda v: ~v.rlike(NUMBER))
+    bad_field = F.exists(fields, lambda v: ~v.rlike(NUMBER) | (F.abs(v.try_cast("double")) == float("inf")))
     reason = (F.when(text == "", F.lit("empty payload"))
               .when(F.size(fields) != len(FEATURES), F.lit("wrong field count"))
               .when(bad_field, F.lit("not a number")))

@@ -268,7 +268,9 @@ def saturating_forecast_of(hist: DataFrame, cap_factor: float = 1.5, horizon: in
     """
     keys = ["series_id"]
     bounds = hist.groupBy(*keys).agg((F.max("y") * cap_factor).alias("cap")).withColumn("floor", F.lit(0.0))
-    share = F.least(F.greatest((F.col("y") - F.col("floor")) / (F.col("cap") - F.col("floor")), F.lit(1e-3)), F.lit(1 - 1e-3))
+    # A series that never rises above the floor has no room to share; it stays at the floor.
+    part = F.coalesce(F.try_divide(F.col("y") - F.col("floor"), F.col("cap") - F.col("floor")), F.when(F.col("y").isNotNull(), F.lit(0.0)))
+    share = F.least(F.greatest(part, F.lit(1e-3)), F.lit(1 - 1e-3))
     train = hist.join(bounds, keys).withColumn("z", F.log(share / (1 - share)))
     spans = spans_of(train, keys)
     p = 2 + 2 * WEEKLY_ORDER + 2 * YEARLY_ORDER
@@ -485,7 +487,11 @@ def recursive_forecast_of(hist: DataFrame, length: int = 7, steps: int = 28, rid
         frame["ds"] = pd.to_datetime(frame["ds"]).dt.date
         return frame
 
-    return windows.select("series_id", "ds", "inputs", "target", "_lo", "_hi", "_last").groupBy(*keys).applyInPandas(roll, schema)
+    rolled = windows.select("series_id", "ds", "inputs", "target", "_lo", "_hi", "_last").groupBy(*keys).applyInPandas(roll, schema)
+    # Series too short for one window go on at their last value.
+    last = hist.groupBy(*keys).agg(F.max("ds").alias("_last"), F.max_by("y", F.when(F.col("y").isNotNull(), F.col("ds"))).alias("yhat"))
+    short = last.join(windows.select(*keys).distinct(), keys, "left_anti").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+    return rolled.union(short.select("series_id", F.date_add("_last", F.col("step")).alias("ds"), "step", F.col("yhat").cast("double")))
 
 
 def recursive_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,9 +114,7 @@ def write_event_log(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> No
     Partitions are replaced whole (dynamic overwrite), so a rerun or a restart after a failed
     write leaves each month exactly once; the commit protocol publishes a job's files atomically.
     """
-    spark = clean.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clean.repartition("event_month").write.mode("overwrite").partitionBy("event_month").parquet(f"{out_dir}/events")
+    clean.repartition("event_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_month").parquet(f"{out_dir}/events")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 

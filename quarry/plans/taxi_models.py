@@ -55,7 +55,8 @@ def taxi_fare_model_search(spark: SparkSession, folder: str) -> DataFrame:
         fitted[name] = model
         registry.log_run(spark, "taxi-fare-search", name, {"folds": FOLDS}, {"RMSE": cvm.avgMetrics[0], "WAPE": score})
     best = min(rows, key=lambda r: (r[1], r[0]))[0]
-    registry.register_model(spark, fitted[best], "taxi_fare_best")
+    version, _ = registry.register_model(spark, fitted[best], "taxi_fare_best")
+    registry.log_run(spark, "taxi-fare-search", "taxi_fare_best", {"model": best}, {n: c for n, c, _ in rows if n == best}, version)
     train.unpersist()
     return spark.createDataFrame([(n, c, w, n == best) for n, c, w in rows],
                                  "model string, cv_rmse double, test_wape double, is_best boolean")

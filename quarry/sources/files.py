@@ -93,8 +93,7 @@ def read_idx_images(spark: SparkSession, image_glob: str, label_glob: str, shard
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write a table, optionally split by columns; partitions are replaced whole on overwrite."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    w = df.write.mode(mode).format(fmt)
+    w = df.write.mode(mode).format(fmt).option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
         w = w.option("header", "true")
     if partition_by:

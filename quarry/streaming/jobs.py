@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.plans import diabetes, requests as req
 from quarry.plans.diabetes_models import FEATURES, parse_payloads, scoring_model
@@ -169,30 +169,27 @@ def read_scored(spark: SparkSession, root: str) -> DataFrame:
 
 HORIZON_SECONDS = 7 * 24 * 3600
 OUTBOX_SCHEMA = StructType([StructField(c, LongType() if c == "request_id" else StringType()) for c in req.OUTBOX_COLUMNS])
-STATE_SCHEMA = StructType([StructField("last_emitted_us", LongType())])
+STATE_SCHEMA = StructType([StructField("emitted_us", ArrayType(LongType()))])
 
 
 def _emit_within_horizon(key, pdfs, state):
-    """Emit a request unless an earlier emitted request of its reference lies within the horizon.
+    """Emit a request unless an emitted request of its reference lies within the horizon.
 
-    State per reference: the time of its last emitted request; it expires seven days after that.
+    State per reference: the times of its emitted requests. Requests may arrive in any order and however
+    late; as emitted rows can't be taken back, a late one also gives way to a request that follows it.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
     frames = [p for p in pdfs if not p.empty]
     if not frames:
         return
+    emitted = list(state.get[0]) if state.exists else []
     rows = pd.concat(frames).sort_values(["event_us", "request_id"])
     keep = []
     for r in rows.itertuples(index=False):
         ts = int(r.event_us)
-        if last is None or ts - last > HORIZON_SECONDS * 1_000_000:
+        if all(abs(ts - other) > HORIZON_SECONDS * 1_000_000 for other in emitted):
             keep.append(r)
-            last = ts
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1000 + HORIZON_SECONDS * 1000)
+            emitted.append(ts)
+    state.update((emitted,))
     if keep:
         yield pd.DataFrame(keep)[req.OUTBOX_COLUMNS]
 
@@ -217,11 +214,11 @@ def run_queue_stream(spark: SparkSession, folder: str, out: str, checkpoint: str
     static = read_table(spark, folder, "queue_requests")
     stream = (stream_table(spark, folder, "queue_requests", static.schema, max_files)
               .filter(F.col("kind") == "queue_item").dropDuplicates(["request_id"]))
-    cands = queue_candidates(stream).withWatermark("submitted_ts", "7 days")
+    cands = queue_candidates(stream)
     with_ref = cands.filter(F.col("reference").isNotNull())
     no_ref = cands.filter(F.col("reference").isNull()).select(*req.OUTBOX_COLUMNS)
     emitted = with_ref.groupBy("folder_id", "queue_name", "reference").applyInPandasWithState(
-        _emit_within_horizon, OUTBOX_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _emit_within_horizon, OUTBOX_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     both = emitted.unionByName(no_ref)
     run_to_end(both.writeStream.outputMode("append").foreachBatch(_batch_writer(out)), checkpoint)
 
