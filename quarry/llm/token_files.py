@@ -113,34 +113,90 @@ def unpack_ids(data: bytes, offsets: np.ndarray, count: int, table: tuple[np.nda
     return out.T.reshape(-1)[:count]
 
 
-def encode_texts(column: pa.Array, tokenizer) -> Iterator[np.ndarray]:
+class WordIds:
+    """Token ids of words met before, found by word hash.
+
+    A Python worker keeps one store for all its texts, so a word is encoded once and not again with every
+    batch. A store that has grown to ``limit`` words starts afresh, which bounds its memory.
+    """
+
+    def __init__(self, tokenizer, limit: int = 1 << 20):
+        self.tokenizer, self.limit = tokenizer, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes, self.first, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        flat, length = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
+        for at in range(0, len(words), 8192):
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(words[at:at + 8192], add_special_tokens=False)]
+            length[at:at + len(each)] = list(map(len, each))
+            flat.append(np.fromiter(chain.from_iterable(each), np.uint32))
+        return np.concatenate(flat), length
+
+    def find(self, hashes: np.ndarray, lasting: np.ndarray, word) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it each of the distinct sorted ``hashes`` begins and how many ids it has.
+
+        ``word(i)`` gives the text behind a hash; those not ``lasting`` are forgotten after the call.
+        """
+        if len(self.hashes) > self.limit:
+            self._clear()
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        known[inside] = (self.hashes[at[inside]] == hashes[inside]) & lasting[inside]
+        new = np.flatnonzero(~known)
+        ids, size = self._encode([word(i) for i in new.tolist()])
+        first, length = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        first[known], length[known] = self.first[at[known]], self.length[at[known]]
+        first[new], length[new] = len(self.ids) + np.cumsum(size) - size, size
+        self.ids = np.concatenate([self.ids, ids])
+        kept = new[lasting[new]]
+        self.hashes = np.insert(self.hashes, at[kept], hashes[kept])
+        self.first = np.insert(self.first, at[kept], first[kept])
+        self.length = np.insert(self.length, at[kept], length[kept])
+        return self.ids, first, length
+
+
+def encode_texts(column: pa.Array, known: WordIds) -> Iterator[np.ndarray]:
     """Token ids of each text, equal to encoding it whole.
 
-    For tokenizers that lower the case, split on white space and drop it: each different word of a few
-    megabytes of text is encoded once, which is most of the work on natural text.
+    For tokenizers that lower the case, split on white space and drop it: each different word is encoded
+    once, which is most of the work on natural text.
     """
-    for start, stop, data, offsets in pieces(column, 4 << 20):
+    for start, stop, data, offsets in pieces(column):
         found = find_words(data, offsets, NON_SPACE)
         # Names of special tokens count in their exact case, so words that may hold one stand for themselves.
         marks = np.concatenate([[0], np.cumsum(data == ord("<"))])
-        special = np.flatnonzero(marks[found.end] > marks[found.start])
+        plain = marks[found.end] == marks[found.start]
+        special = np.flatnonzero(~plain)
         found.hashes[special] = special
-        _, example, picked = np.unique(found.hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [raw[s:e].decode() for s, e in zip(found.start[example].tolist(), found.end[example].tolist())]
-        flat, length = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
-        for at in range(0, len(words), 8192):
-            each = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + 8192], add_special_tokens=False)]
-            length[at:at + len(each)] = list(map(len, each))
-            flat.append(np.fromiter(chain.from_iterable(each), np.uint32))
-        ids = np.concatenate(flat)
+        hashes, example, picked = np.unique(found.hashes, return_index=True, return_inverse=True)
+        begin, end = found.start[example], found.end[example]
+        pool, first, length = known.find(hashes, plain[example], lambda i: data[begin[i]:end[i]].tobytes().decode())
         count = length[picked]
         total = np.concatenate([[0], np.cumsum(count)])
-        ids = ids[np.repeat((np.cumsum(length) - length)[picked] - total[:-1], count) + np.arange(total[-1])]
+        ids = pool[np.repeat(first[picked] - total[:-1], count) + np.arange(total[-1])]
         for i in range(stop - start):
             yield ids[total[found.first[i]]:total[found.first[i + 1]]]
 
 
+#: The word store of this Python worker, by the checksum of the tokenizer's text.
+_known_words: dict[int, WordIds] = {}
+
+
+def _words_of(tokenizer_text: str) -> WordIds:
+    key = zlib.crc32(tokenizer_text.encode())
+    if key not in _known_words:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        _known_words.clear()
+        _known_words[key] = WordIds(Tokenizer.from_str(tokenizer_text))
+    return _known_words[key]
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write the ids, in ascending doc_id order, below ``path``.
 
@@ -153,12 +209,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         shared = spark.sparkContext.broadcast(file.read())
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(shared.value)
+        known = _words_of(shared.value)
         for batch in batches:
             sizes, coded = [], []
-            for ids in encode_texts(batch.column(1), tokenizer):
+            for ids in encode_texts(batch.column(1), known):
                 ids = np.append(ids, np.uint32(end_id))
                 sizes.append(len(ids))
                 coded.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())

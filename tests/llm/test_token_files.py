@@ -48,8 +48,12 @@ def test_words_encoded_once_equal_whole_texts():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     texts = ["It's  done.\tIt's done now", "", None, "<|endoftext|> a<|startoftext|>b", "é ́x  É 12 345 don't WE'LL",
              "x" * 3000, "<|ENDOFTEXT|> <|endoftext|>", "The THE the", " \n ", "日本語 テキスト 😀😀", "a\x00b \x1f c\x85d"]
-    got = [x.tolist() for x in files.encode_texts(pa.array(texts), tokenizer)]
-    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    # The second pass finds the words in the store, the third starts with a full one.
+    known = files.WordIds(tokenizer)
+    for limit in (100, 100, 3):
+        known.limit = limit
+        assert [x.tolist() for x in files.encode_texts(pa.array(texts), known)] == expected
 
 
 @pytest.mark.parametrize("rows", [0, 1, 700])
