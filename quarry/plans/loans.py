@@ -31,16 +31,21 @@ def _trim_ws(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def prepare_loans(raw: DataFrame) -> DataFrame:
-    """The model table: one row per loan with a known outcome and complete credit history fields."""
-    group_mean = raw.groupBy("total_acc").agg(F.avg("mort_acc").alias("_mort_mean"))
-    filled = (raw.join(group_mean, "total_acc", "left")
+def mortgage_means(raw: DataFrame) -> DataFrame:
+    """Mean number of mortgage accounts among loans with the same ``total_acc``."""
+    return raw.groupBy("total_acc").agg(F.avg("mort_acc").alias("_mort_mean"))
+
+
+def loan_features(raw: DataFrame, means: DataFrame) -> DataFrame:
+    """The model table's columns for every loan; ``loan_repaid`` is null while the outcome is unknown.
+
+    Missing mortgage counts are filled from ``means`` (see ``mortgage_means``).
+    """
+    filled = (raw.join(means, "total_acc", "left")
               .withColumn("mort_acc", F.coalesce(F.col("mort_acc"), F.col("_mort_mean"))))
     label = (F.when(F.col("loan_status") == "Fully Paid", F.lit(1))
              .when(F.col("loan_status") == "Charged Off", F.lit(0)))
     out = (filled.withColumn("loan_repaid", label)
-           .filter(F.col("loan_repaid").isNotNull())
-           .filter(F.col("revol_util").isNotNull() & F.col("pub_rec_bankruptcies").isNotNull())
            .withColumn("term_months", F.regexp_extract("term", r"(\d+)", 1).cast("int"))
            .withColumn("home_ownership", F.when(F.col("home_ownership").isin(*RARE_OWNERSHIP), F.lit("OTHER"))
                        .otherwise(F.col("home_ownership")))
@@ -50,6 +55,12 @@ def prepare_loans(raw: DataFrame) -> DataFrame:
     return out.select(*PREPARED_COLUMNS)
 
 
+def prepare_loans(raw: DataFrame) -> DataFrame:
+    """The model table: one row per loan with a known outcome and complete credit history fields."""
+    return loan_features(raw, mortgage_means(raw)).filter(
+        "loan_repaid is not null and revol_util is not null and pub_rec_bankruptcies is not null")
+
+
 def loan_feature_preparation(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw loans into the model table."""
     return prepare_loans(loans(spark, folder))

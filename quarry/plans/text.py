@@ -23,6 +23,7 @@ from quarry.sources import read_table
 STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "has", "in", "is", "it", "its",
               "of", "on", "or", "that", "the", "to", "was", "were", "will", "with"]
 # Plain-text download address of a book page on the book site: site, then the page path, then this suffix.
+BOOK_LIST_HEADING = "Top 100 EBooks yesterday"
 BOOK_SITE = "http://www.gutenberg.org"
 BOOK_SUFFIX = ".txt.utf-8"
 
@@ -269,8 +270,8 @@ def _regex_quote(text: str) -> str:
 
 
 def book_link_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """Book links (paths containing /ebooks/) in the list items of stored pages, as download URLs."""
-    return extract_links(read_table(spark, folder, "pages"))
+    """Download URLs of the books in the ordered list below each stored page's ``BOOK_LIST_HEADING``."""
+    return extract_links(read_table(spark, folder, "pages"), BOOK_LIST_HEADING)
 
 
 # ---------------------------------------------------------------------------------------------

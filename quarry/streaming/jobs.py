@@ -76,9 +76,11 @@ def drift_from_bins(closed: DataFrame, ref: DataFrame, base_counts: DataFrame) -
     wk = closed.select(utc_date(F.col("w.start")).alias("week_start"), "feature", "bin", "_c", "_sum")
     stats = wk.groupBy("week_start", "feature").agg(F.sum("_c").alias("n_target"),
                                                    (F.sum("_sum") / F.sum("_c")).alias("target_mean"))
-    grid = stats.select("week_start", "feature", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
+    # A feature without values in a week still gets its row.
+    pairs = stats.select("week_start").distinct().join(F.broadcast(ref.select("feature")))
+    grid = pairs.select("week_start", "feature", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
     cells = (grid.join(wk.select("week_start", "feature", "bin", "_c"), ["week_start", "feature", "bin"], "left")
-             .join(F.broadcast(base_counts), ["feature", "bin"], "left").join(stats, ["week_start", "feature"])
+             .join(F.broadcast(base_counts), ["feature", "bin"], "left").join(stats, ["week_start", "feature"], "left")
              .join(F.broadcast(ref.select("feature", "_n_base", "baseline_mean", "_baseline_std")), "feature"))
     q = F.coalesce(F.col("_c"), F.lit(0)).cast("double") / F.col("n_target")
     p = F.coalesce(F.col("_cnt"), F.lit(0)).cast("double") / F.col("_n_base")
@@ -87,7 +89,7 @@ def drift_from_bins(closed: DataFrame, ref: DataFrame, base_counts: DataFrame) -
         "_gap", F.abs(F.sum("_q").over(cum) - F.sum("_p").over(cum)))
     qf, pf = F.greatest(F.col("_q"), F.lit(1e-4)), F.greatest(F.col("_p"), F.lit(1e-4))
     per = cells.groupBy("week_start", "feature").agg(
-        F.max("n_target").cast("long").alias("n_target"), F.max("baseline_mean").alias("baseline_mean"),
+        F.max(F.coalesce("n_target", F.lit(0))).cast("long").alias("n_target"), F.max("baseline_mean").alias("baseline_mean"),
         F.max("target_mean").alias("target_mean"), F.max("_baseline_std").alias("_std"),
         F.sum((qf - pf) * F.log(qf / pf)).alias("psi"), F.max("_gap").alias("ks"))
     return per.select("week_start", "feature", "n_target", "baseline_mean", "target_mean",

@@ -5,10 +5,14 @@ import os
 
 import pytest
 
-from quarry.plans import forecast
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from quarry.plans import forecast, loan_models, registry
+from quarry.plans.diabetes import FEATURES, visits, weekly_feature_drift
 from quarry.plans.diabetes_models import parse_payloads
 from quarry.sources import read_table
-from quarry.streaming.jobs import OUTBOX_SCHEMA, read_sink, run_queue_stream
+from quarry.streaming.jobs import OUTBOX_SCHEMA, drift_stream, read_sink, run_queue_stream
 
 
 def test_infinite_numbers_are_rejected(spark):
@@ -40,3 +44,31 @@ def test_late_requests_are_judged_and_not_lost(spark, sf0001, scratch_dir, parts
     run_queue_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/check", max_files=1)
     out = read_sink(spark, f"{scratch_dir}/out", OUTBOX_SCHEMA).collect()
     assert out and len({r.request_id for r in out}) == len(out)
+
+
+def test_loan_model_scores_open_applications(spark, sf001):
+    values = {r["metric"]: r["value"] for r in loan_models.loan_default_classifier(spark, sf001).collect()}
+    assert values["auc"] > 0.58
+    path = registry.latest_model_path(spark, loan_models.MODEL_NAME)
+    loans = read_table(spark, sf001, "loans").limit(50)
+    # Applications made up for the test: no outcome yet, one field missing, one level never seen.
+    applications = loans.withColumns({"loan_status": F.lit(None).cast("string"), "revol_util": F.lit(None).cast("double"),
+                                      "purpose": F.lit("a new purpose"), "mort_acc": F.lit(None).cast("double")})
+    scored = loan_models.score_applications(path, applications).select("p_repaid", "purpose_vec").collect()
+    assert len(scored) == 50 and all(0 < r.p_repaid < 1 for r in scored)
+    levels = next(s for s in PipelineModel.load(path).stages[0].stages if hasattr(s, "labelsArray")).labelsArray
+    assert scored[0].purpose_vec.numNonzeros() == 0
+    assert len(scored[0].purpose_vec) in {len(found) - 1 for found in levels}
+
+
+def test_drift_stream_reports_features_without_values(spark, sf0001, scratch_dir):
+    table = visits(spark, sf0001)
+    gap = F.col("visit_date").between(F.lit("2024-02-05").cast("date"), F.lit("2024-02-11").cast("date"))
+    table.withColumn(FEATURES[0], F.when(~gap, F.col(FEATURES[0]))).coalesce(1).write.parquet(f"{scratch_dir}/written")
+    os.makedirs(f"{scratch_dir}/in")
+    file = next(f for f in os.listdir(f"{scratch_dir}/written") if f.endswith(".parquet"))
+    os.link(f"{scratch_dir}/written/{file}", f"{scratch_dir}/in/patient_visits.parquet")
+    found = {(r.week_start, r.feature): r.n_target for r in drift_stream(spark, f"{scratch_dir}/in").collect()}
+    expected = {(r.week_start, r.feature): r.n_target for r in weekly_feature_drift(spark, f"{scratch_dir}/in").collect()}
+    assert found[dt.date(2024, 2, 5), FEATURES[0]] == 0
+    assert found.items() <= expected.items()
