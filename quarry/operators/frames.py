@@ -172,10 +172,12 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Data
         long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
                                                    for c in nums])).alias("x")).select(*by, "x.*")
         keys = [*by, "column_name"]
-        m = long.groupBy(*keys).agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-                                    F.min("v").alias("min"), F.max("v").alias("max"))
-        q = percentile_columns(long, keys, "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-        out.append(m.join(q, keys, "left"))
+        # Null is a group of its own; a struct of keys is never null itself, so such groups survive joins.
+        long = long.select(F.struct(*keys).alias("_key"), "v")
+        m = long.groupBy("_key").agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+                                     F.min("v").alias("min"), F.max("v").alias("max"))
+        q = percentile_columns(long, ["_key"], "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+        out.append(m.join(q, "_key", "left").select("_key.*", "*").drop("_key"))
     if strs:
         long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
                                                    for c in strs])).alias("x")).select(*by, "x.*")
@@ -260,12 +262,13 @@ def sort_limit(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFram
 
 def arg_extreme(df: DataFrame, value: str, cols: Sequence[str], key: str, by: Sequence[str] = (),
                 largest: bool = True) -> DataFrame:
-    """The row at the maximum (or minimum) of ``value``; ties by ``key``."""
-    pick = F.max_by if largest else F.min_by
-    order = F.struct(F.col(value), -F.col(key)) if largest else F.struct(F.col(value), F.col(key))
-    sel = F.struct(*[F.col(c) for c in cols])
-    out = df.groupBy(*by).agg(pick(sel, order).alias("_r"))
-    return out.select(*by, "_r.*")
+    """The row at the maximum (or minimum) of ``value``; ties go to the smallest ``key`` of any type.
+
+    Rows without a value count only where a group has no other; an empty table gives no row.
+    """
+    best = F.col(value).desc_nulls_last() if largest else F.col(value).asc_nulls_last()
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(best, key)))
+    return ranked.filter("_rank = 1").select(*by, *cols)
 
 
 def slice_rows(df: DataFrame, order: Sequence[Column | str], start: int, stop: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from quarry.operators import frames
 from quarry.plans import forecast, loan_models, registry
 from quarry.plans.diabetes import FEATURES, visits, weekly_feature_drift
 from quarry.plans.diabetes_models import parse_payloads
@@ -72,3 +73,17 @@ def test_drift_stream_reports_features_without_values(spark, sf0001, scratch_dir
     expected = {(r.week_start, r.feature): r.n_target for r in weekly_feature_drift(spark, f"{scratch_dir}/in").collect()}
     assert found[dt.date(2024, 2, 5), FEATURES[0]] == 0
     assert found.items() <= expected.items()
+
+
+def test_ties_go_to_the_smallest_text_key(spark):
+    rows = spark.createDataFrame([("a", "y", 2), ("a", "x", 2), ("a", "w", None), ("b", "z", None)], "g string, k string, v int")
+    for largest in (True, False):
+        found = frames.arg_extreme(rows, "v", ["k"], "k", ["g"], largest).collect()
+        assert sorted(map(tuple, found)) == [("a", "x"), ("b", "z")]
+    assert [r.k for r in frames.arg_extreme(rows, "v", ["k"], "k").collect()] == ["x"]
+
+
+def test_quartiles_of_the_group_without_a_key(spark):
+    rows = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    out = frames.describe(rows, ["v"], ["g"])
+    assert {r.g: r.p50 for r in out.collect()} == {None: 2.0, "a": 5.0}
