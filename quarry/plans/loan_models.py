@@ -22,6 +22,8 @@ from quarry.plans import registry
 from quarry.plans.loans import loan_features, loans, mortgage_means, prepare_loans
 
 MODEL_NAME = "loan_default_classifier"
+APPLICATION_MODEL = "loan_application_scoring"
+FIRST_APPLICATION_YEAR = 2016
 HIDDEN = 16
 MODEL_FAMILY = "logistic"
 #: Folder inside the saved model that holds the mortgage means of the loans it was trained on.
@@ -64,6 +66,14 @@ def classifier_stage(n_in: int):
     return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200)
 
 
+def save_classifier(spark: SparkSession, model: PipelineModel, raw: DataFrame, name: str, scores: dict) -> str:
+    """Register encoding and model as one, with the mortgage means of the loans they were made from; returns the path."""
+    version, path = registry.register_model(spark, model, name)
+    mortgage_means(raw).write.mode("overwrite").parquet(f"{path}/{MEANS}")
+    registry.log_run(spark, "loan-default", name, {"hidden": HIDDEN}, scores, model_version=version)
+    return path
+
+
 def loan_default_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the prepared loans and evaluate on a held-out 20% (class 0 is charged off)."""
     raw = loans(spark, folder)
@@ -79,9 +89,7 @@ def loan_default_classifier(spark: SparkSession, folder: str) -> DataFrame:
     s0 = binary_summary(model.transform(test), positive=0)
     values = {"accuracy": s0["accuracy"], "auc": s0["auc"], "precision": s0["precision"], "recall": s0["recall"],
               "n_train": train.count(), "n_test": test.count()}
-    version, path = registry.register_model(spark, model, MODEL_NAME)
-    mortgage_means(raw).write.mode("overwrite").parquet(f"{path}/{MEANS}")
-    registry.log_run(spark, "loan-default", MODEL_NAME, {"hidden": HIDDEN}, {"AUC": s0["auc"]}, model_version=version)
+    save_classifier(spark, model, raw, MODEL_NAME, {"AUC": s0["auc"]})
     train.unpersist()
     return metric_table(spark, values)
 
@@ -94,3 +102,23 @@ def score_applications(model_path: str, applications: DataFrame) -> DataFrame:
     means = applications.sparkSession.read.parquet(f"{model_path}/{MEANS}")
     features = model_input(loan_features(applications, means))
     return PipelineModel.load(model_path).transform(features).withColumn("p_repaid", class_probability())
+
+
+def train_on_past_loans(spark: SparkSession, past: DataFrame) -> str:
+    """Fit the repayment model on all of ``past`` (raw loan rows) and save it; returns its path."""
+    train = model_input(prepare_loans(past)).withColumn("label", F.col("loan_repaid").cast("double")).cache()
+    encoder = fit_encoder(train)
+    n_in = len(encoder.transform(train.limit(1)).first()["features"])
+    model = Pipeline(stages=[encoder, classifier_stage(n_in)]).fit(train)
+    train.unpersist()
+    return save_classifier(spark, model, past, APPLICATION_MODEL, {})
+
+
+def loan_application_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Repayment probability of applications from 2016 on, by a model that knows earlier loans only."""
+    year = F.regexp_extract(F.trim("issue_d"), r"(\d{4})$", 1).try_cast("int")
+    raw = loans(spark, folder)
+    path = train_on_past_loans(spark, raw.filter(year < FIRST_APPLICATION_YEAR))
+    applications = raw.filter(year >= FIRST_APPLICATION_YEAR).withColumn("loan_status", F.lit(None).cast("string"))
+    return score_applications(path, applications).select(
+        "loan_id", F.col("p_repaid").alias("repay_probability"), (F.col("p_repaid") > 0.5).cast("int").alias("prediction"))

@@ -166,6 +166,23 @@ def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return activity_summary_of(load_log(spark, folder))
 
 
+def rework_cost_of(log: DataFrame) -> DataFrame:
+    """Per activity: how often it repeats within a case, and what the repeats cost in money and hours."""
+    occurrence = F.row_number().over(Window.partitionBy("case_id", "activity").orderBy(*CASE_ORDER))
+    repeated = log.withColumn("_repeat", occurrence > 1)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_repeat"), value)), F.lit(0.0))
+
+    return repeated.groupBy("activity").agg(F.count_if("_repeat").alias("n_repeats"), total(F.col("event_cost")).alias("rework_cost"),
+                                            total(hours_between("start_ts", "event_ts")).alias("rework_hours"))
+
+
+def case_rework_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and hours spent on doing an activity again within the same case."""
+    return rework_cost_of(load_log(spark, folder))
+
+
 def automation_rate_of(log: DataFrame, by: str = "activity") -> DataFrame:
     return (log.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -604,6 +621,13 @@ SELECT activity, count(*) AS n_events, count(DISTINCT case_id) AS n_cases,
 FROM ordered, ncases GROUP BY activity
 """
 
+CASE_REWORK_COST_SQL = LOG_SQL + """,
+nth AS (SELECT *, row_number() OVER (PARTITION BY case_id, activity ORDER BY event_ts, event_id) > 1 AS again FROM log)
+SELECT activity, count_if(again) AS n_repeats, coalesce(sum(event_cost) FILTER (again), 0) AS rework_cost,
+       coalesce(sum((epoch_us(event_ts) - epoch_us(start_ts)) / 1e6 / 3600) FILTER (again), 0) AS rework_hours
+FROM nth GROUP BY activity
+"""
+
 AUTOMATION_RATE_SQL = LOG_SQL + """
 SELECT activity, count(*) AS n_events, count(automated) AS n_known, count_if(automated) AS n_automated,
        CASE WHEN count(automated) > 0 THEN count_if(automated) / count(automated) END AS automation_rate

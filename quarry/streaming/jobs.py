@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from quarry.plans import diabetes, requests as req
+from quarry.plans import diabetes, process, requests as req
 from quarry.plans.diabetes_models import FEATURES, parse_payloads, scoring_model
 from quarry.operators.evaluation import class_probability
 from quarry.functions.time import epoch_micros, ntz_as_instant, utc_date, utc_midnight
@@ -230,3 +230,43 @@ def queue_item_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_work_path(spark, "queue_item_stream")
     run_queue_stream(spark, folder, f"{root}/outbox", f"{root}/checkpoint")
     return read_sink(spark, f"{root}/outbox", OUTBOX_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------------------
+# Case status
+
+STATUS_SCHEMA = ("case_id string, n_events bigint, last_activity string, last_event_ts timestamp_ntz, "
+                 "last_resource string, is_open boolean")
+
+
+def run_case_status_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
+                           stream_folder: str | None = None) -> None:
+    """Write the new status of every case that a micro-batch of events touches.
+
+    No event is too late to count, so there is no watermark: state holds each event id and one row per case.
+    """
+    events = stream_table(spark, stream_folder or folder, "process_events", process.PROCESS_EVENTS_SCHEMA, max_files)
+    log = (events.filter("activity is not null and event_ts is not null").dropDuplicates(["case_id", "event_id"])
+           .withColumn("activity", F.regexp_replace("activity", r"^\s+|\s+$", "")))
+    last = F.max(F.struct(*process.CASE_ORDER, "activity", "resource")).alias("last")
+    status = log.groupBy("case_id").agg(F.count(F.lit(1)).alias("n_events"), last).select(
+        "case_id", "n_events", F.col("last.activity").alias("last_activity"), F.col("last.event_ts").alias("last_event_ts"),
+        F.col("last.resource").alias("last_resource"), (F.col("last.activity") != process.CLOSE).alias("is_open"))
+    run_to_end(status.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
+
+
+def read_case_status(spark: SparkSession, path: str) -> DataFrame:
+    """The status table: of every case the row that was written last."""
+    try:
+        rows = spark.read.schema(f"{STATUS_SCHEMA}, batch bigint").parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    columns = [c for c in rows.columns if c not in ("case_id", "batch")]
+    return rows.groupBy("case_id").agg(F.max_by(F.struct(*columns), "batch").alias("s")).select("case_id", "s.*")
+
+
+def case_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Current status of every bill case, kept up to date as events arrive in any order."""
+    root = fresh_work_path(spark, "case_status_stream")
+    run_case_status_stream(spark, folder, f"{root}/status", f"{root}/checkpoint")
+    return read_case_status(spark, f"{root}/status")

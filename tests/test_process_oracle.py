@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     (pm.case_summary, pm.CASE_SUMMARY_SQL, ["case_id"]),
     (pm.activity_summary, pm.ACTIVITY_SUMMARY_SQL, ["activity"]),
+    (pm.case_rework_cost, pm.CASE_REWORK_COST_SQL, ["activity"]),
     (pm.automation_rate, pm.AUTOMATION_RATE_SQL, ["activity"]),
     (pm.resource_workload, pm.RESOURCE_WORKLOAD_SQL, ["resource"]),
     (pm.handover_network, pm.HANDOVER_NETWORK_SQL, ["from_resource", "to_resource"]),

@@ -4,7 +4,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from quarry.plans import diabetes, diabetes_models, requests
+from quarry.plans import diabetes, diabetes_models, process, requests
 from quarry.streaming import jobs
 
 
@@ -83,3 +83,24 @@ def test_queue_stream_emits_once_per_horizon(spark, sf001, scratch_dir):
             want.add(r.request_id)
             last[key] = r.submitted_ts
     assert {r.request_id for r in emitted.collect()} == want
+
+
+def test_case_status_counts_late_events_and_restarts(spark, sf001, scratch_dir):
+    src, held = f"{scratch_dir}/src", f"{scratch_dir}/held"
+    os.makedirs(src)
+    os.makedirs(held)
+    _split_table(sf001, "process_events", src, 4)
+    first = os.path.join(src, "process_events_00.parquet")
+    os.rename(first, os.path.join(held, "process_events_00.parquet"))
+    out, checkpoint = f"{scratch_dir}/status", f"{scratch_dir}/checkpoint"
+    jobs.run_case_status_stream(spark, sf001, out, checkpoint, max_files=1, stream_folder=src)
+    # the oldest events come last, after a restart, and once more as a copy
+    for name in ("process_events_00.parquet", "process_events_90.parquet"):
+        pq.write_table(pq.read_table(os.path.join(held, "process_events_00.parquet")), os.path.join(src, name))
+        jobs.run_case_status_stream(spark, sf001, out, checkpoint, max_files=1, stream_folder=src)
+    log = process.load_log(spark, sf001)
+    last = F.max_by(F.struct("activity", "event_ts", "resource"), F.struct("event_ts", "event_id"))
+    want = log.groupBy("case_id").agg(F.count("*").alias("n"), last.alias("l")).select(
+        "case_id", "n", "l.activity", "l.event_ts", "l.resource", (F.col("l.activity") != "Close case").alias("is_open"))
+    got = jobs.read_case_status(spark, out)
+    assert want.exceptAll(got).count() == 0 and got.count() == want.count()
