@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.session import publish
 from quarry.sources import read_table
 
 SNAPSHOT_COLUMNS = ["series_id", "ds", "y", "price", "on_promo", "loaded_ts", "n_loads"]
@@ -52,15 +53,13 @@ def merge_snapshot(snapshot: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select("series_id", "ds", "_b.y", "_b.price", "_b.on_promo", "_b.loaded_ts", "n_loads")
 
 
-def upsert_snapshot(spark: SparkSession, previous: str | None, new_rows: DataFrame, target: str) -> DataFrame:
-    """Merge ``new_rows`` into the snapshot stored at ``previous`` (None for the first load) and
-    write the result to ``target``, a new folder (a table is never rewritten while it is read).
+def upsert_snapshot(previous: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` into the snapshot ``previous`` (None for the first load) and store the result.
 
-    Rerunning with the same inputs rewrites the same rows, so the upsert is idempotent.
+    The previous version stays as it is, so repeating an upsert on it gives the same rows.
     """
-    merged = merge_snapshot(spark.read.parquet(previous), new_rows) if previous else latest_snapshot(new_rows)
-    merged.repartition("series_id").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    merged = latest_snapshot(new_rows) if previous is None else merge_snapshot(previous, new_rows)
+    return publish(merged, "demand_snapshot")
 
 
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +68,7 @@ def snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Restated daily demand merged so each series and day keeps its latest load."""
-    return snapshot(spark, folder)
+    return publish(snapshot(spark, folder), "demand_snapshot")
 
 
 def series_window() -> Window:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.operators.evaluation import binary_summary, class_probability, metric_table
 from quarry.plans import registry
 from quarry.plans.diabetes import FEATURES, LABEL, split_visits, visits
+from quarry.session import publish
 from quarry.sources import read_table
 
 MODEL_NAME = "diabetes_model"
@@ -115,7 +116,7 @@ def model_explanation(spark: SparkSession, folder: str) -> DataFrame:
     model, train_rows, test_rows, _ = train(spark, folder)
     means_row = train_rows.agg(*[F.avg(f).alias(f) for f in FEATURES]).first()
     means = {f: float(means_row[f]) for f in FEATURES}
-    contrib = visit_contributions(model, test_rows, means)
+    contrib = publish(visit_contributions(model, test_rows, means), "visit_contributions")
     per = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
                                          F.avg("contribution").alias("mean_contribution"))
     rank = F.row_number().over(Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature")))
@@ -160,13 +161,15 @@ def check_rejects(requests: DataFrame, rejects: DataFrame, share: float = ERROR_
         raise TooManyRejects(f"{bad} of {total} requests rejected (limit {share:.0%})")
 
 
-def run_batch_scoring(model: PipelineModel, requests: DataFrame, out_dir: str, share: float = ERROR_SHARE) -> DataFrame:
-    """Score, check the reject threshold first, then append result lines and replace the reject table."""
+def run_batch_scoring(model: PipelineModel, requests: DataFrame, share: float = ERROR_SHARE) -> DataFrame:
+    """Score all requests; too many rejects stop the job before it stores anything.
+
+    Stores ``scoring_rejects`` and ``scored_requests``, whose column ``line`` holds the result lines.
+    """
     scored, rejects = score_requests(model, requests)
     check_rejects(requests, rejects, share)
-    scored.select("line").write.mode("append").text(f"{out_dir}/results")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return scored
+    publish(rejects, "scoring_rejects")
+    return publish(scored, "scored_requests")
 
 
 def scoring_model(spark: SparkSession, folder: str) -> PipelineModel:
@@ -180,7 +183,4 @@ def scoring_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 def diabetes_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score every one-record request with the registered model ('file: prediction' lines)."""
-    requests = read_table(spark, folder, "service_requests")
-    scored, rejects = score_requests(scoring_model(spark, folder), requests)
-    check_rejects(requests, rejects)
-    return scored
+    return run_batch_scoring(scoring_model(spark, folder), read_table(spark, folder, "service_requests"))

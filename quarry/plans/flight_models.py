@@ -20,7 +20,7 @@ from quarry.operators.evaluation import binary_summary, class_probability, metri
 from quarry.operators.stats import attach_totals
 from quarry.plans import registry
 from quarry.plans.flights import encode_flights, flights, level_index
-from quarry.session import work_path
+from quarry.session import publish
 
 NUMERIC = ["MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "dep_hour"]
 TEST_SHARE = 0.2
@@ -53,13 +53,18 @@ def train_forest(rows: DataFrame):
 
 
 def flight_delay_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Random forest of arrival delay (missing label counted as delayed), evaluated on 20% held out."""
+    """Random forest of arrival delay (missing label counted as delayed), evaluated on 20% held out.
+
+    The held-out departures' on-time probabilities are stored as ``on_time_scores``.
+    """
     rows = model_rows(flights(spark, folder))
     model, train = train_forest(rows)
     test = rows.filter(F.col("split") == "test")
-    s = binary_summary(model.transform(test))
+    scores = on_time_probability(model, test).select("flight_id", "label", "prediction", "p_on_time", "predicted_delay")
+    scores = publish(scores, "on_time_scores")
+    s = binary_summary(scores, score=1 - F.col("p_on_time"))
     values = {"accuracy": s["accuracy"], "auc": s["auc"], "precision": s["precision"], "recall": s["recall"],
-              "n_train": train.count(), "n_test": test.count()}
+              "n_train": train.count(), "n_test": scores.count()}
     version, _ = registry.register_model(spark, model, MODEL_NAME)
     registry.log_run(spark, "flight-delay", MODEL_NAME, {"trees": TREES}, {"AUC": s["auc"]}, model_version=version)
     train.unpersist()
@@ -146,9 +151,3 @@ def delay_response_surface(spark: SparkSession, folder: str) -> DataFrame:
     train.unpersist()
     return scored.select("ORIGIN", F.floor(F.col("CRS_DEP_TIME") / 100).cast("int").alias("dep_hour"),
                          class_probability().alias("p_delay"))
-
-
-def save_model(model, spark: SparkSession, name: str = MODEL_NAME) -> str:
-    path = work_path(spark, "models", name, "latest")
-    model.write().overwrite().save(path)
-    return path

@@ -24,7 +24,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, Lon
 
 from quarry.operators.ridge import design_matrix, fit_stats
 from quarry.operators.stats import exact_percentiles
-from quarry.session import materialize
+from quarry.session import materialize, publish
 from quarry.plans.demand import EVENTS, YEARLY_ORDER, YEARLY_PERIOD, WEEKLY_ORDER, WEEKLY_PERIOD, calendar_days, fourier, snapshot
 
 N_CHANGEPOINTS = 25
@@ -236,12 +236,9 @@ def forecast_of(hist: DataFrame, horizon: int = HORIZON) -> tuple[DataFrame, Dat
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every series 90 days ahead: trend with slope changes, weekly and yearly waves, event effects."""
-    return forecast_of(history(spark, folder))[0]
-
-
-def save_state(state: DataFrame, path: str) -> None:
-    """Store fitted states (one row per series) for later updates."""
-    state.write.mode("overwrite").parquet(path)
+    days, state = forecast_of(history(spark, folder))
+    publish(state, "forecast_states")
+    return days
 
 
 def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,7 +437,7 @@ def incremental_update_of(hist: DataFrame, new_days: int = 28, horizon: int = HO
     marked = hist.join(last, keys).withColumn("_new", F.col("ds") > F.date_sub("_last", new_days))
     old, new = marked.filter(~F.col("_new")).drop("_new", "_last"), marked.filter(F.col("_new")).drop("_new", "_last")
     spans, state = fit_series(old, keys)
-    updated = update_states(state, spans, new, keys)
+    updated = update_states(publish(state, "forecast_states"), spans, new, keys)
     moved = spans.join(last, keys).withColumn("last_ds", F.col("_last")).drop("_last")
     fut = predict(design(future_days(moved, keys, horizon), spans, keys), updated, keys)
     return fut.select("series_id", "ds", "yhat", "yhat_lower", "yhat_upper")

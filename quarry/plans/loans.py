@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.profile import missing_profile
 from quarry.operators.stats import attach_totals, percentile_columns
+from quarry.session import publish
 from quarry.sources import read_table
 
 PREPARED_COLUMNS = ["loan_id", "loan_repaid", "loan_amnt", "term_months", "int_rate", "installment", "sub_grade",
@@ -63,11 +64,7 @@ def prepare_loans(raw: DataFrame) -> DataFrame:
 
 def loan_feature_preparation(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw loans into the model table."""
-    return prepare_loans(loans(spark, folder))
-
-
-def write_prepared_loans(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    return publish(prepare_loans(loans(spark, folder)), "loans")
 
 
 def loan_missing_profile(spark: SparkSession, folder: str) -> DataFrame:

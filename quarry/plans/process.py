@@ -20,7 +20,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
 from quarry.functions.time import days_between, hours_between
 from quarry.operators.ranking import global_position
 from quarry.operators.stats import attach_totals, exact_percentiles
-from quarry.session import materialize
+from quarry.session import materialize, publish
 from quarry.sources import read_table
 
 PROCESS_EVENTS_SCHEMA = StructType([
@@ -108,19 +108,11 @@ def ingest_event_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def write_event_log(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
-    """Write the clean log partitioned by month and the quarantine beside it.
-
-    Partitions are replaced whole (dynamic overwrite), so a rerun or a restart after a failed
-    write leaves each month exactly once; the commit protocol publishes a job's files atomically.
-    """
-    clean.repartition("event_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_month").parquet(f"{out_dir}/events")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-
-
 def event_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    clean, _ = ingest_event_log(raw_events(spark, folder))
-    return clean
+    """Store the clean log by month (``event_log``) and the unusable rows with a reason (``event_log_quarantine``)."""
+    clean, quarantine = ingest_event_log(raw_events(spark, folder))
+    publish(quarantine, "event_log_quarantine")
+    return publish(clean, "event_log", ("event_month",)).select(clean.columns)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_unit
 from quarry.operators.evaluation import metric_table
+from quarry.session import publish
 from quarry.sources import read_table
 
 RANK, ITERATIONS, PENALTY, TOP_K = 10, 5, 0.01, 10
@@ -56,5 +57,5 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     r = ratings(spark, folder).cache()
     train = r.filter(F.col("u") >= 0.2)
     model = fit_als(train)
-    out = recommend(model, train.select("user").distinct())
-    return out
+    publish(test_report(spark, model, train, r.filter(F.col("u") < 0.2)), "recommendation_report")
+    return recommend(model, train.select("user").distinct())

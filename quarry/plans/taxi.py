@@ -16,6 +16,7 @@ from quarry.functions.hashing import seeded_unit
 from quarry.operators.ranking import global_position, top_k_per_group
 from quarry.operators.regression import fit_table, least_squares
 from quarry.operators.stats import attach_totals, percentile_columns
+from quarry.session import publish
 from quarry.sources import read_table
 
 # Pickup box of the city and the distance range used to clean trips for the fare model.
@@ -53,12 +54,8 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 def taxi_trip_preparation(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw trips with the range rules and add pickup time features."""
-    return prepared(spark, folder)
-
-
-def write_prepared_trips(trips: DataFrame, path: str) -> None:
-    """Write the training table, partitioned by pickup month; a rerun replaces it whole."""
-    trips.write.mode("overwrite").partitionBy("month_num").parquet(path)
+    trips = prepared(spark, folder)
+    return publish(trips, "taxi_trips", ("month_num",)).select(trips.columns)
 
 
 PROFILE_COLUMNS = ["tripDistance", "fareAmount", "tipAmount", "totalAmount", "passengerCount"]

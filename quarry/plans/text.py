@@ -17,6 +17,7 @@ from quarry.functions.text import (delete_ascii_punctuation, letters_only, map_p
                                    split_whitespace)
 from quarry.operators.ranking import global_position
 from quarry.operators.stats import attach_totals
+from quarry.session import publish
 from quarry.sources import read_table
 
 # English stop words removed before pairing adjacent words.
@@ -78,12 +79,10 @@ def word_frequency_report(spark: SparkSession, folder: str, k: int = 500) -> Dat
     table is not needed for the report.
     """
     words = documents(spark, folder).select(F.explode(word_tokens(_text())).alias("word"), F.lit(1).alias("n"))
-    return top_words(words, k)
-
-
-def write_report(report: DataFrame, path: str) -> None:
-    """Write the report lines as one text file in rank order (the report has at most k lines)."""
-    report.orderBy("rank").select("line").coalesce(1).write.mode("overwrite").text(path)
+    report = publish(top_words(words, k), "word_frequencies")
+    # at most k lines, so one file holds them in rank order
+    publish(report.orderBy("rank").select("line").coalesce(1), "word_frequency_report", fmt="text")
+    return report
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
@@ -133,7 +132,10 @@ def vocabulary(docs: DataFrame, size: int = 1000, min_df: int = 2) -> DataFrame:
 
 def document_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Count-vector vocabulary: the 1,000 most frequent terms occurring in at least two documents."""
-    return vocabulary(documents(spark, folder))
+    docs = documents(spark, folder)
+    vocab = publish(vocabulary(docs), "document_vocabulary")
+    publish(count_vectors(docs, vocab), "document_count_vectors")
+    return vocab
 
 
 def count_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -163,26 +165,23 @@ def sequence_vocabulary(docs: DataFrame, top_words: int = 5000) -> DataFrame:
 def encode_sequences(docs: DataFrame, vocab: DataFrame, max_len: int = 500) -> DataFrame:
     """Per document: 1, then word ids (2 when unknown), keeping the last ``max_len``, left-padded with 0.
 
-    Only the words that can reach the last ``max_len`` places are joined and collected.
+    The start is a word of its own ('>', which no text holds as a word), so an empty text keeps its row.
+    Texts are cut to their last ``max_len`` words before the words become rows.
     """
-    words = docs.select("doc_id", sequence_words(_text()).alias("_w"))
-    pos = words.select("doc_id", F.size("_w").alias("_n"), F.posexplode("_w").alias("_p", "word"))
-    tail = pos.filter(F.col("_p") >= F.col("_n") - max_len)
-    ids = tail.join(F.broadcast(vocab.select("word", "id")), "word", "left").withColumn("id", F.coalesce("id", F.lit(2)))
-    per_doc = ids.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_p", "id"))).alias("_e"),
-                                        F.max("_n").alias("_n"))
+    words = docs.select("doc_id", F.concat(F.array(F.lit(">")), sequence_words(_text())).alias("_w"))
+    last = F.slice("_w", F.greatest(F.size("_w") - max_len, F.lit(0)) + 1, max_len)
+    ids = words.select("doc_id", F.posexplode(last).alias("_p", "word")).join(F.broadcast(vocab.select("word", "id")), "word", "left")
+    ids = ids.withColumn("id", F.when(F.col("word") == ">", F.lit(1)).otherwise(F.coalesce("id", F.lit(2))))
+    per_doc = ids.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_p", "id"))).alias("_e"))
     seq = F.transform("_e", lambda e: e["id"])
-    raw = F.when(F.col("_n") < max_len, F.concat(F.array(F.lit(1)), seq)).otherwise(seq)
-    with_docs = docs.select("doc_id").join(per_doc, "doc_id", "left")
-    raw = F.coalesce(raw, F.array(F.lit(1)))
-    padded = F.concat(F.array_repeat(F.lit(0), F.lit(max_len) - F.size(raw)), raw)
-    return with_docs.select("doc_id", padded.cast("array<int>").alias("seq"))
+    padded = F.concat(F.array_repeat(F.lit(0), F.lit(max_len) - F.size(seq)), seq)
+    return per_doc.select("doc_id", padded.cast("array<int>").alias("seq"))
 
 
 def review_sequence_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as 500 integer ids of frequency-ranked words (top 5,000 words)."""
     docs = documents(spark, folder)
-    return encode_sequences(docs, sequence_vocabulary(docs))
+    return encode_sequences(docs, publish(sequence_vocabulary(docs), "sequence_vocabulary"))
 
 
 def decode_sequences(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -208,17 +207,30 @@ def conversation_texts(conversations: DataFrame) -> DataFrame:
 
 
 def char_windows(texts: DataFrame, length: int = 40, step: int = 4) -> DataFrame:
-    """(conv_id, start, window, next_char) for starts 0, step, ... below L - length."""
-    t = texts.withColumn("_L", F.length("text")).filter(F.col("_L") > length)
-    starts = t.select("conv_id", "text", F.explode(F.sequence(F.lit(0), F.col("_L") - length - 1, F.lit(step))).alias("start"))
-    return starts.select("conv_id", F.col("start").cast("int"),
-                         F.substring("text", F.col("start") + 1, length).alias("window"),
-                         F.substring("text", F.col("start") + length + 1, 1).alias("next_char"))
+    """(conv_id, start, window, next_char) for starts 0, step, ... below L - length.
+
+    Finding a character counts from the start of its string, so each text is first cut into blocks that run
+    ``length`` characters into the next one; the work then grows with the text, not with its square.
+    """
+    size = 250 * step
+    blocks = texts.withColumn("_b", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}"), F.lit(0)))
+    blocks = blocks.select("conv_id", "_b", F.posexplode("_b").alias("_i", "_text"))
+    more = F.substring(F.coalesce(F.try_element_at("_b", F.col("_i") + 2), F.lit("")), 1, length)
+    if length > size:
+        raise ValueError(f"windows of {length} characters need a step of at least {-(-length // 250)}")
+    blocks = blocks.select("conv_id", (F.col("_i") * size).alias("_at"), F.concat("_text", more).alias("_text"))
+    blocks = blocks.withColumn("_L", F.length("_text")).filter(F.col("_L") > length)
+    starts = blocks.select("conv_id", "_at", "_text", F.explode(F.sequence(F.lit(0), F.col("_L") - length - 1, F.lit(step))).alias("_s"))
+    return starts.select("conv_id", (F.col("_at") + F.col("_s")).cast("int").alias("start"),
+                         F.substring("_text", F.col("_s") + 1, length).alias("window"),
+                         F.substring("_text", F.col("_s") + length + 1, 1).alias("next_char"))
 
 
 def char_window_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Character windows of 40 every 4 characters with the next character."""
-    return char_windows(conversation_texts(read_table(spark, folder, "conversations")))
+    texts = conversation_texts(read_table(spark, folder, "conversations"))
+    publish(char_dictionary(texts), "character_dictionary")
+    return char_windows(texts)
 
 
 def char_dictionary(texts: DataFrame) -> DataFrame:
@@ -237,7 +249,7 @@ def next_char_table(windows: DataFrame, order: int = 3, temperature: float = 0.5
 
 def next_char_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Next-character distribution after each three-character context, temperature 0.5."""
-    return next_char_table(char_window_dataset(spark, folder))
+    return next_char_table(char_windows(conversation_texts(read_table(spark, folder, "conversations"))))
 
 
 # ---------------------------------------------------------------------------------------------

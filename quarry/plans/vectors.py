@@ -23,6 +23,8 @@ from quarry.functions.hashing import seeded_unit
 from quarry.operators.evaluation import metric_table, multiclass_summary
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.stats import attach_totals
+from quarry.plans import registry
+from quarry.session import publish
 from quarry.sources import read_table
 
 DIM = 64
@@ -162,31 +164,37 @@ def vector_pca_codes(spark: SparkSession, folder: str) -> DataFrame:
 # Classifiers
 
 
+DIGITS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
+
+
 def split_vectors(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     v = df.filter(F.col("label").isNotNull()).withColumn("u", seeded_unit("vec_id", 0)).withColumn(
         "label", F.col("label").cast("double"))
     return v.filter(F.col("u") >= TEST_SHARE), v.filter(F.col("u") < TEST_SHARE)
 
 
-def named_predictions(scored: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The winning class of each row with its probability; optionally its name from a lookup."""
-    probs = vector_to_array("probability")
-    out = scored.withColumn("confidence", F.array_max(probs)).withColumn("predicted_class", F.col("prediction").cast("int"))
-    if labels is not None:
-        out = out.join(F.broadcast(labels), out.predicted_class == labels["label"], "left")
-    return out
+def named_predictions(scored: DataFrame, names: list[str]) -> DataFrame:
+    """The name of the winning class of each row, beside its probability; ``names`` are in class order."""
+    name = F.get(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int"))
+    return scored.withColumn("class_name", name).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
 def digit_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-class multinomial logistic regression over the vectors, evaluated on held-out rows."""
+    """Ten-class multinomial logistic regression over the vectors, evaluated on held-out rows.
+
+    The model is registered; the held-out vectors' classes are stored by name as ``digit_classes``.
+    """
     train, test = split_vectors(vectors(spark, folder))
     train = train.withColumn("features", as_vector("v")).cache()
     model = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=200,
                                regParam=1e-3).fit(train)
-    scored = model.transform(test.withColumn("features", as_vector("v")))
+    scored = named_predictions(model.transform(test.withColumn("features", as_vector("v"))), DIGITS)
+    scored = publish(scored.select("vec_id", "label", "prediction", "class_name", "confidence"), "digit_classes")
     s = multiclass_summary(scored)
+    version, _ = registry.register_model(spark, model, "digit_classifier")
+    registry.log_run(spark, "digits", "digit_classifier", {}, {"accuracy": s["accuracy"]}, model_version=version)
     out = metric_table(spark, {"accuracy": s["accuracy"], "macro_f1": s["macro_f1"], "n_train": train.count(),
-                               "n_test": test.count()})
+                               "n_test": scored.count()})
     train.unpersist()
     return out
 

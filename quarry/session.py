@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +56,25 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def publish(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` as a new version of the table ``name`` and return the stored rows.
+
+    Each run writes a version of its own: a rerun repeats and loses nothing, and whoever still reads an
+    older version isn't disturbed. ``published`` reads the latest one.
+    """
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dt%H%M%S%f}{uuid.uuid4().hex[:6]}"
+    path = work_path(df.sparkSession, "tables", name, f"version={version}")
+    df.write.partitionBy(*partition_by).format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+def published(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
+    """The latest version of a table that a job stored with ``publish``."""
+    versions = spark.read.format(fmt).load(work_path(spark, "tables", name))
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == latest).drop("version")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be handed to local file APIs."""
     return path[5:] if path.startswith("file:") else path

@@ -23,14 +23,14 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql, key):
     assert_same(job(spark, odd), sql, odd, key, rel=1e-9, abs_tol=1e-9)
 
 
-def test_incremental_upsert_equals_full_load(spark, odd, scratch_dir):
+def test_incremental_upsert_equals_full_load(spark, odd):
     raw = dm.raw_demand(spark, odd)
     micros = F.unix_micros(F.col("loaded_ts").cast("timestamp"))
     cut = raw.agg(F.percentile_approx(micros, 0.6)).first()[0]
     first, later = raw.filter(micros <= cut), raw.filter(micros > cut)
-    dm.upsert_snapshot(spark, None, first, f"{scratch_dir}/v1")
-    dm.upsert_snapshot(spark, f"{scratch_dir}/v1", later, f"{scratch_dir}/v2")
-    again = dm.upsert_snapshot(spark, f"{scratch_dir}/v1", later, f"{scratch_dir}/v2")
+    stored = dm.upsert_snapshot(None, first)
+    dm.upsert_snapshot(stored, later)
+    again = dm.upsert_snapshot(stored, later)
     full = dm.latest_snapshot(raw)
     cols = dm.SNAPSHOT_COLUMNS
     assert again.select(*cols).exceptAll(full.select(*cols)).count() == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.plans import diabetes_models as dmod
 from quarry.plans import flight_models as fm
 from quarry.plans import recommend, vectors
+from quarry.session import published
 from tests.oracle import assert_same, duck_over
 
 
@@ -58,15 +59,15 @@ def test_payload_rules(spark):
                    6: None, 7: "not a number", 8: "empty payload"}
 
 
-def test_reject_threshold_fails_without_writing(spark, sf001, scratch_dir):
+def test_reject_threshold_fails_without_writing(spark, sf001):
     # made-up payloads for the test: five bad files and one good one
     rows = [(i, f"f{i}", "x") for i in range(5)] + [(9, "ok", "1,2,3,4,5,6,7,8")]
     df = spark.createDataFrame(rows, "request_id long, file_name string, payload string")
     model = dmod.scoring_model(spark, sf001)
     with pytest.raises(dmod.TooManyRejects):
-        dmod.run_batch_scoring(model, df, scratch_dir)
-    import os
-    assert not os.path.exists(f"{scratch_dir}/results")
+        dmod.run_batch_scoring(model, df.withColumn("file_name", F.lit("never stored")))
+    stored = dmod.run_batch_scoring(model, df.filter("request_id = 9"))
+    assert stored.count() == 1 and published(spark, "scored_requests").filter("file_name = 'never stored'").count() == 0
 
 
 def test_early_stop_rule():

@@ -4,14 +4,28 @@ import pytest
 
 from quarry.plans import demand, diabetes, flights, loans, process, requests, runs, services, stocks, taxi, text
 
+
+# The jobs below store their result, so the plan that makes it is checked rather than that of reading it.
+def prepared_loans(spark, folder):
+    return loans.prepare_loans(loans.loans(spark, folder))
+
+
+def queue_items(spark, folder):
+    return requests.queue_item_outbox(requests.requests_of_kind(spark, folder, "queue_item"))[0]
+
+
+def frequent_words(spark, folder):
+    return text.top_words(text.book_word_counts(spark, folder).select("word", "n"))
+
+
 JOBS = [stocks.stock_yearly_report, process.case_summary, process.activity_summary, process.variant_analysis,
         process.conformance_check, process.tag_score_summary, process.period_comparison, process.handover_network,
         taxi.taxi_fare_profile, taxi.taxi_fare_box_stats, taxi.taxi_pickup_density, taxi.taxi_monthly_sample,
         diabetes.weekly_feature_drift, diabetes.feature_correlations, services.service_roc_curve,
-        services.service_classification_report, flights.flight_feature_encoding, loans.loan_feature_preparation,
-        loans.loan_category_codes, runs.best_runs, requests.queue_item_export, text.document_tf_idf,
-        text.review_sequence_encoding, text.word_frequency_report, demand.forecast_design_features,
-        demand.demand_latest_snapshot]
+        services.service_classification_report, flights.flight_feature_encoding, prepared_loans,
+        loans.loan_category_codes, runs.best_runs, queue_items, text.document_tf_idf,
+        text.review_sequence_encoding, frequent_words, demand.forecast_design_features,
+        demand.snapshot, taxi.prepared]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
@@ -24,5 +38,5 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, sf001, job):
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = services.dated_file_selection(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<request_id:bigint,file_name:string>" in plan
-    plan = taxi.taxi_trip_preparation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = taxi.prepared(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "IsNotNull(pickupLatitude)" in plan
