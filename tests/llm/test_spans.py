@@ -87,6 +87,19 @@ def test_term_that_stands_with_one_entity_only_is_reported(spark):
     assert clean == "alpha beta the [...] wrote from [EMAIL] about alpha beta"
 
 
+def test_disclosing_term_is_marked_wherever_it_stands(spark):
+    fill = ["alpha beta", "gamma delta", "omega sigma", "kappa lambda"]
+    far = " common words" * 20
+    rows = [(i, f"mail jo@moon.org{far} {f} Astronaut {f}") for i, f in enumerate(fill)]
+    rows += [(10, "nobody is named but the astronaut, the ASTRONAUT"), (11, "nobody is named but the astronaut, the ASTRONAUT")]
+    rows += [(20 + i, f"nobody is named{far} mail alpha beta gamma delta omega sigma kappa lambda moon") for i in range(300)]
+    out = {r.doc_id: [(s.start, s.end, s.value) for s in r.spans if s.kind == "term"]
+           for r in private_data.private_spans(spark.createDataFrame(rows, TEXT)).collect()}
+    assert len(out) == len(rows)
+    assert out[10] == out[11] == [(24, 33, "astronaut"), (39, 48, "ASTRONAUT")]
+    assert all([v for _, _, v in out[i]] == ["Astronaut"] for i in range(4)) and not any(out[20 + i] for i in range(300))
+
+
 def test_copies_of_one_passage_are_no_evidence(spark):
     docs = spark.createDataFrame([(i, "the astronaut wrote from jo@moon.org") for i in range(50)] + [(99, "other words")], TEXT)
     assert {len(r.spans) for r in private_data.private_spans(docs).filter("doc_id < 50").collect()} == {1}
