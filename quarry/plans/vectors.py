@@ -87,21 +87,35 @@ def assign(df: DataFrame, centres: list[list[float]]) -> DataFrame:
     return j.withColumn("cluster", F.array_min(d)["k"].cast("int")).drop("_cs")
 
 
-def lloyd(df: DataFrame, centres: list[list[float]], max_steps: int = 200) -> tuple[list[list[float]], DataFrame]:
-    """Exact Lloyd steps until assignments repeat; returns final centres and assigned rows."""
-    prev = None
-    for _ in range(max_steps):
+def farthest(assigned: DataFrame, centres: list[list[float]], n: int) -> list[list[float]]:
+    """Up to ``n`` different vectors that lie farthest from their centres; none that equals its centre within 1e-6."""
+    own = F.get(F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres]), F.col("cluster"))
+    away = assigned.select("v", squared_distance(F.col("v"), own).alias("d"))
+    norm = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
+    rows = away.filter(F.col("d") > 1e-12 * norm).groupBy("v").agg(F.max("d").alias("d")).orderBy(F.desc("d"), "v").limit(n)
+    return [list(r.v) for r in rows.collect()]
+
+
+def lloyd(df: DataFrame, centres: list[list[float]], k: int | None = None) -> tuple[list[list[float]], DataFrame]:
+    """Exact Lloyd steps until no vector changes its cluster; returns final centres and assigned rows.
+
+    Every step lowers the sum of squares, so the steps end. Each starts from ``df`` and the centres alone.
+    Clusters that are empty or missing from ``k`` begin anew at the vectors farthest from their centres;
+    there are fewer than ``k`` only if there are fewer different vectors.
+    """
+    k = k or len(centres)
+    while True:
         assigned = assign(df, centres).cache()
-        stats = {r.cluster: r for r in elementwise_mean(assigned, ["cluster"]).collect()}
-        counts = tuple(sorted((k, int(r.size)) for k, r in stats.items()))
-        new = [list(stats[k].centre) if k in stats else centres[k] for k in range(len(centres))]
-        signature = (counts, tuple(tuple(np.round(c, 12)) for c in new))
-        if signature == prev:
-            return new, assigned
-        prev = signature
-        centres = new
+        means = {r.cluster: list(r.centre) for r in elementwise_mean(assigned, ["cluster"]).collect()}
+        new = [means[j] for j in sorted(means)]
+        if len(new) < k:
+            new += farthest(assigned, centres, k - len(new))
+        if len(new) == len(centres) and np.allclose(new, centres, rtol=1e-6, atol=1e-9):
+            again = assign(assigned.withColumnRenamed("cluster", "_before"), new)
+            if again.filter("cluster != _before").isEmpty():
+                return new, assigned
         assigned.unpersist()
-    return centres, assign(df, centres)
+        centres = new
 
 
 def kmeans_sweep(df: DataFrame, ks: range = range(2, 10), seed: int = 0) -> DataFrame:
@@ -110,7 +124,7 @@ def kmeans_sweep(df: DataFrame, ks: range = range(2, 10), seed: int = 0) -> Data
     rows = []
     for k in ks:
         model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(data)
-        centres, assigned = lloyd(data, [c.tolist() for c in model.clusterCenters()])
+        centres, assigned = lloyd(data, [c.tolist() for c in model.clusterCenters()], k)
         stats = group_clusters(assigned, ["cluster"]).collect()
         for r in stats:
             rows.append((k, int(r.cluster), int(r.size), [float(x) for x in r.centre], float(r.wss)))

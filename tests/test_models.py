@@ -110,6 +110,19 @@ def test_kmeans_sweep_is_a_fixed_point(spark, sf001):
             assert (assign == j).sum() == rows[j].size
 
 
+def test_kmeans_fills_clusters_that_become_empty(spark):
+    points = [[float(x)] for x in (0, 1, 2, 10, 11, 30)]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "vec_id long, v array<double>")
+    centres, assigned = vectors.lloyd(df, [[1.0], [12.0], [900.0]])
+    members = {}
+    for r in assigned.collect():
+        members.setdefault(r.cluster, []).append(r.v[0])
+    assert sorted(map(sorted, members.values())) == [[0, 1, 2], [10, 11], [30]]
+    assert all(np.isclose(centres[c][0], np.mean(m)) for c, m in members.items())
+    same = spark.createDataFrame([(i, [0.1]) for i in range(3)], "vec_id long, v array<double>")
+    assert len(vectors.lloyd(same, [[0.1], [5.0]])[0]) == 1
+
+
 def test_pca_codes_match_numpy(spark, sf001):
     vec = vectors.vectors(spark, sf001).orderBy("vec_id").collect()
     x = np.array([r.v for r in vec])
