@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import NON_SPACE, find_words, pieces
@@ -101,15 +101,18 @@ def train_linear(rows: np.ndarray, labels: np.ndarray, steps: int = 300, rate: f
     return (held[:-1] * scale[:, None]).T.astype(np.float32), held[-1]
 
 
+def text_unit() -> Column:
+    """A number from 0 up to 1 that depends on ``text`` alone."""
+    return F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
 def sample_features(docs: DataFrame, label: str | Callable[[pa.Array], pa.Array], kind: str, features: TextFeatures,
-                    most: int) -> tuple[np.ndarray, list]:
-    """Feature rows and labels of about ``most`` rows of ``docs``, chosen by a hash of the text.
+                    most: int | None) -> tuple[np.ndarray, list]:
+    """Feature rows and labels of about ``most`` rows of ``docs``, chosen by a hash of the text; of all without ``most``.
 
     ``label`` names a column or computes the labels from the texts; ``kind`` is its SQL type.
     """
-    total = docs.count()
-    unit = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = docs.filter(unit < min(1.0, most / max(1, total)))
+    chosen = docs if most is None else docs.filter(text_unit() < min(1.0, most / max(1, docs.count())))
     chosen = chosen.select("text", label) if isinstance(label, str) else chosen.select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_unit
-from quarry.llm.hashed_text import TextFeatures, sample_features, softmax, train_linear
+from quarry.llm.hashed_text import TextFeatures, sample_features, softmax, text_unit, train_linear
 from quarry.llm.words import NON_SPACE, find_words, pieces
 from quarry.session import materialize
 from quarry.sources import read_table
@@ -72,13 +72,25 @@ def count_words(column: pa.Array) -> np.ndarray:
 
 
 def fit_domains(labelled: DataFrame, domain: str, rows: int = TRAINING_ROWS) -> DomainModel:
-    """Fit the classifier on rows of ``labelled`` (text and ``domain``) that have a label."""
+    """Fit the classifier on rows of ``labelled`` (text and ``domain``) that have a label.
+
+    Every domain of the table takes part. Half of the about ``rows`` training rows are dealt evenly to the
+    domains and half by their size; the bias then makes up for the small domains' larger part.
+    """
     known = labelled.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(domain).cast("string").alias("domain"))
-    matrix, labels = sample_features(known.filter("domain is not null"), "domain", "string", FEATURES, rows)
-    domains = sorted(set(labels)) or [""]
-    if not labels:
-        return DomainModel(domains, np.zeros((1, FEATURES.size), np.float32), np.zeros(1))
-    return DomainModel(domains, *train_linear(matrix, np.array(labels)[:, None] == np.array(domains)))
+    known = known.filter("domain is not null").withColumn("unit", text_unit())
+    found = sorted(known.groupBy("domain").agg(F.count("*").alias("n"), F.min("unit").alias("first")).collect())
+    if not found:
+        return DomainModel([""], np.zeros((1, FEATURES.size), np.float32), np.zeros(1))
+    domains, sizes = [r.domain for r in found], np.array([r.n for r in found], float)
+    part = rows / 2 * (1 / len(found) + sizes / sizes.sum()) / sizes
+    # The text with the lowest number is always in, so no domain is left without a row.
+    upto = known.sparkSession.createDataFrame([(r.domain, max(float(p), r.first)) for r, p in zip(found, part)], "domain string, upto double")
+    chosen = known.join(F.broadcast(upto), "domain").filter("unit <= upto")
+    matrix, labels = sample_features(chosen, "domain", "string", FEATURES, None)
+    member = np.array(labels)[:, None] == np.array(domains)
+    weights, bias = train_linear(matrix, member)
+    return DomainModel(domains, weights, bias + np.log(sizes / sizes.sum()) - np.log(member.mean(axis=0)))
 
 
 def fit_mix(docs: DataFrame, model: DomainModel, targets: dict[str, float] | None = None, power: float = 0.7,
@@ -87,8 +99,10 @@ def fit_mix(docs: DataFrame, model: DomainModel, targets: dict[str, float] | Non
 
     Without targets, each domain's present share is raised to ``power``, which lifts small domains. With
     ``least`` = 1 every document is used at least once and the corpus grows as far as the targets need;
-    with 0 documents may be left out and the corpus keeps its size.
+    with 0 documents may be left out and the corpus keeps its size. Targets must name domains of the model.
     """
+    if unknown := sorted(set(targets or ()) - set(model.domains)):
+        raise ValueError(f"no labelled documents for the target domains {', '.join(unknown)}")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,6 +69,20 @@ def test_mix_reaches_its_targets_and_keeps_everything(spark, sf01):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_rare_domains_take_part_in_the_mix(spark, sf01):
+    docs = read_table(spark, sf01, "documents").select("doc_id", "text", "lang")
+    # Made-up texts of a language with 4 in 10,000 documents.
+    rare = [(-i, " ".join(["zażółć gęślą jaźń", "źdźbło trawy", "święto łąki", "żółw śpi"][j % 4] for j in range(i, 60 + i))) for i in range(1, 5)]
+    docs = docs.union(spark.createDataFrame([(i, text, "pl") for i, text in rare], "doc_id long, text string, lang string"))
+    model = mixing.fit_domains(docs, "lang")
+    assert model.domains == ["de", "en", "es", "fr", "pl"]
+    mix = mixing.fit_mix(docs, model)
+    rated = mixing.with_rates(docs, mix).filter("lang = 'pl' or mix_domain = 'pl'").collect()
+    assert sorted(r.doc_id for r in rated) == [-4, -3, -2, -1] and all(r.mix_domain == "pl" and r.mix_rate > 2 for r in rated)
+    with pytest.raises(ValueError, match="xx"):
+        mixing.fit_mix(docs, model, {"en": 0.5, "xx": 0.5})
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_rows(spark)
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 0), (3, 0), (3, 0)], "doc_id long, toxic int")
