@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.spans import without_cuts
 from quarry.llm.words import ALPHANUMERIC, find_words, pieces, shingle_hashes
 from quarry.session import materialize
 from quarry.sources import read_table
@@ -163,10 +164,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, most: float = 0.
     others = [name for name in docs.columns if name != "text"]
     packed = docs.select("text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
     found = find_contamination(packed, benchmark, window).filter(F.size("hit_words") <= most * F.col("n_words"))
-    data, touched = F.encode("text", "UTF-8"), F.size("cuts") > 0
-    left = F.transform(F.concat(F.array(F.lit(0)), F.col("cuts.end")), lambda s, i: F.decode(F.substring(
-        data, s + 1, F.coalesce(F.get(F.col("cuts.start"), i), F.octet_length("text")) - s), "UTF-8"))
-    found = found.withColumn("text", F.when(touched, F.array_join(left, "")).otherwise(F.col("text")))
+    touched = F.size("cuts") > 0
+    found = found.withColumn("text", without_cuts(F.col("text"), F.col("cuts")))
     columns = {name: F.col("others")[name] for name in others} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(touched, F.length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)

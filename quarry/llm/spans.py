@@ -96,3 +96,14 @@ def mask_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -
             F.substring(text, F.coalesce(F.array_max(F.transform(parts, lambda s: s["end"])), F.lit(0)) + 1,
                         F.length(text))))
     return F.when(F.size(spans) > 0, let(spans, clean)).otherwise(text)
+
+
+def without_cuts(text: Column, cuts: Column) -> Column:
+    """``text`` without the byte ranges ``cuts`` (array of start, end), which are in order and don't overlap.
+
+    Ranges must begin and end between characters.
+    """
+    data = F.encode(text, "UTF-8")
+    left = F.transform(F.concat(F.array(F.lit(0)), cuts["end"]), lambda start, i: F.decode(F.substring(
+        data, start + 1, F.coalesce(F.get(cuts["start"], i), F.octet_length(text)) - start), "UTF-8"))
+    return F.when(F.size(cuts) > 0, F.array_join(left, "")).otherwise(text)
