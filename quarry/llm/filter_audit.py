@@ -110,7 +110,9 @@ def update_counters(spark: SparkSession, path: str, labels: DataFrame, root: str
     """
     stored = spark.read.parquet(path)
     files = max(1, ceil(len(stored.inputFiles()) / batches))
-    docs = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files).parquet(path)
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
+    docs = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files).parquet(pattern)
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc")).agg(
         F.max((F.col("quality") == 1).cast("long")).alias("good"), F.max((F.col("toxic") == 1).cast("long")).alias("toxic"))
     rows = _measured(docs, part).join(known, "doc", "left").fillna(0, ["good", "toxic"])
