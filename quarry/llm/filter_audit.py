@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quarry.llm.words import NON_SPACE, ByteClass, find_words, mix, pieces
+from quarry.llm.words import NON_SPACE, ByteClass, find_words, pieces
 from quarry.session import fresh_work_path
 from quarry.sources import read_table
 from quarry.sources.tables import table_path
@@ -44,15 +44,17 @@ def text_masks(column: pa.Array) -> np.ndarray:
     symbols = np.isin(np.arange(256), list(b"#$%&*|"))
     for start, stop, data, offsets in pieces(column):
         def count(mask: np.ndarray) -> np.ndarray:
-            total = np.concatenate([[0], np.cumsum(mask)])
-            return total[offsets[1:]] - total[offsets[:-1]]
+            return np.diff(np.searchsorted(np.flatnonzero(mask), offsets))
 
         words = find_words(data, offsets, _EXACT)
         n = np.diff(words.first)
-        owner = np.repeat(np.arange(stop - start), n)
-        _, one = np.unique(mix(words.hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-        distinct = np.bincount(owner[one], minlength=stop - start)
-        capitals, characters = count((data >= 65) & (data <= 90)), count((data & 0xC0) != 0x80)
+        # The text's number above the word's hash, so one sort brings equal words of a text together.
+        bits = np.uint64((stop - start).bit_length())
+        owner = np.repeat(np.arange(stop - start, dtype=np.uint64), n)
+        keys = np.sort((owner << (np.uint64(64) - bits)) | (words.hashes >> bits))
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        distinct = np.bincount((keys[new] >> (np.uint64(64) - bits)).astype(np.int64), minlength=stop - start)
+        capitals, characters = count((data >= 65) & (data <= 90)), np.diff(offsets) - count((data & 0xC0) == 0x80)
         fails = [n < 50, 100 * distinct < 65 * n, 100 * capitals > 5 * characters, count(symbols[data]) > 0]
         out[start:stop] = sum(f.astype(np.int64) << bit for bit, f in enumerate(fails))
     return out

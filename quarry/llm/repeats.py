@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.spans import without_cuts
 from quarry.llm.words import NON_SPACE, ByteClass, Words, find_words, mix, pieces, shingle_hashes
-from quarry.session import materialize
+from quarry.session import fresh_work_path
 from quarry.sources import read_table
 
 WINDOW = 50
@@ -78,6 +78,13 @@ def _segments(found: Words, window: int) -> _Segments:
                      _span_hashes(found.hashes, first, windows + window - 1))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written below the shared folder and read back: several times smaller than a checkpoint."""
+    path = fresh_work_path(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -94,7 +101,7 @@ def _seeds(docs: DataFrame, window: int) -> DataFrame:
                      pa.array(held.windows.astype(np.int32)), _signed(held.seed), _signed(held.words)],
                     names=["doc", "text_key", "first", "windows", "seed", "segment"])
 
-    return docs.mapInArrow(run, "doc long, text_key long, first int, windows int, seed long, segment long")
+    return docs.select("doc", "text_key", "text").mapInArrow(run, "doc long, text_key long, first int, windows int, seed long, segment long")
 
 
 def _window_rows(docs: DataFrame, segments: DataFrame, window: int) -> DataFrame:
@@ -117,19 +124,23 @@ def _window_rows(docs: DataFrame, segments: DataFrame, window: int) -> DataFrame
                      pa.array(place.astype(np.int32)), _signed(grams[at])], names=["doc", "seed", "segment", "place", "words"])
 
     cuts = segments.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "windows", "seed", "segment")).alias("cuts"))
-    return (docs.join(cuts, ["doc", "text_key"]).select("doc", "text", "cuts")
+    # All columns of ``docs`` come along, so that this join and the last one share one shuffle of the texts.
+    return (docs.join(cuts, ["doc", "text_key"]).select("doc", "text", "cuts", "others")
             .mapInArrow(run, "doc long, seed long, segment long, place int, words long"))
 
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """doc, text_key and ``runs`` (first window, number of windows) that also start in a smaller doc."""
-    seeds = materialize(_seeds(docs, window))
+    seeds = _stored(_seeds(docs, window))
+    # Most seeds stand in one document only and can't be part of a repeat.
+    shared = seeds.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
+    seeds = _stored(seeds.join(shared.select("seed"), "seed"))
     # The functions by ``doc`` see the same rows in the same order, so they tell of one place.
-    segments = materialize(seeds.groupBy("seed", "segment").agg(
+    segments = _stored(seeds.groupBy("seed", "segment").agg(
         F.min("doc").alias("doc"), F.max("doc").alias("last"), F.min_by("text_key", "doc").alias("text_key"),
         F.min_by("first", "doc").alias("first"), F.min("windows").alias("windows")))
     varied = segments.groupBy("seed").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).filter("low <> high")
-    windows = materialize(_window_rows(docs, segments.join(varied.select("seed"), "seed"), window))
+    windows = _window_rows(docs, segments.join(varied.select("seed"), "seed"), window)
     earliest = windows.groupBy("seed", "words").agg(F.min("doc").alias("least"), F.max("doc").alias("last")).filter("least < last")
     partly = (windows.join(earliest.select("seed", "words", "least"), ["seed", "words"]).filter("least < doc")
               .groupBy("seed", "segment").agg(F.collect_set("place").alias("places")))
@@ -144,19 +155,20 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where each text repeats passages of at least ``window`` words from documents with smaller ids.
 
-    Returns ``row`` (all columns of ``docs`` as a struct), ``n_words``, ``repeats`` (maximal runs of repeated
+    Returns ``text``, ``others`` (all other columns of ``docs`` as a struct), ``n_words``, ``repeats`` (maximal runs of repeated
     words by number, end exclusive) and ``cuts`` (the same runs as byte ranges of the text). Words are what
     stands between white space, unchanged. ``docs`` has doc_id and text. Null and short texts repeat nothing. Rows with equal
     doc_id don't repeat each other; rows without one come after all others. An empty table stays empty.
     """
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    runs = _repeated_windows(keyed.select("doc", "text_key", "text"), window)
+    others = F.struct(*[name for name in docs.columns if name != "text"])
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"), F.xxhash64("text").alias("text_key"),
+                        F.col("text").cast("string").alias("text"), others.alias("others"))
+    runs = _repeated_windows(keyed, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, repeats, cuts = [], [], []
-            for start, stop, data, offsets in pieces(batch.column(1)):
+            for start, stop, data, offsets in pieces(batch.column(0)):
                 found = find_words(data, offsets, _EXACT)
                 for i, part in enumerate(batch.column(2).slice(start, stop - start)):
                     low, high = found.first[i], found.first[i + 1]
@@ -172,26 +184,26 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     cuts.append([{"start": int(found.start[low + a] - offsets[i]), "end": int(found.end[low + b - 1] - offsets[i])}
                                  for a, b in zip(begin, end)])
             spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(repeats, spans), pa.array(cuts, spans)],
-                                             names=["row", "n_words", "repeats", "cuts"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(repeats, spans), pa.array(cuts, spans)],
+                                             names=["text", "others", "n_words", "repeats", "cuts"])
 
-    joined = keyed.join(runs, ["doc", "text_key"], "left").select("row", "text", "runs")
+    joined = keyed.join(runs, ["doc", "text_key"], "left").select("text", "others", "runs")
     spans = F.array().cast("array<struct<start:int,`end`:int>>")
-    schema = joined.select("row", F.lit(0).cast("long").alias("n_words"), spans.alias("repeats"), spans.alias("cuts")).schema
+    schema = joined.select("text", "others", F.lit(0).cast("long").alias("n_words"), spans.alias("repeats"), spans.alias("cuts")).schema
     return joined.mapInArrow(run, schema)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs``, all columns, with repeated passages cut out of ``text`` (see ``find_repeats``)."""
     found = find_repeats(docs, window)
-    text = without_cuts(F.col("row.text"), F.col("cuts"))
-    return found.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
+    text = without_cuts(F.col("text"), F.col("cuts"))
+    return found.select(*[(text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: words, words in passages of 50 or more repeated from earlier documents, and a digest of the rest."""
     found = find_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    left = without_cuts(F.coalesce("row.text", F.lit("")), F.col("cuts"))
+    left = without_cuts(F.coalesce("text", F.lit("")), F.col("cuts"))
     plain = F.btrim(F.regexp_replace(left, r"[\x20\x09-\x0D]+", " "))
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
-    return found.select("row.doc_id", "n_words", removed.alias("n_removed"), F.sha2(plain, 256).alias("kept_sha256"))
+    return found.select("others.doc_id", "n_words", removed.alias("n_removed"), F.sha2(plain, 256).alias("kept_sha256"))

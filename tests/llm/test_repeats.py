@@ -5,7 +5,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.llm.repeats import document_repeats, find_repeats, remove_repeats
 
@@ -56,7 +55,7 @@ def test_equals_plain_version(spark, window):
     docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, cuts string").repartition(7)
     out = remove_repeats(docs, window)
     assert out.columns == docs.columns
-    found = find_repeats(docs, window).select("row.doc_id", "n_words", F.expr("aggregate(repeats, 0, (t, r) -> t + r.end - r.start)"), "cuts")
+    found = find_repeats(docs, window).select("others.doc_id", "n_words", F.expr("aggregate(repeats, 0, (t, r) -> t + r.end - r.start)"), "cuts")
     want = expected(rows, window)
     assert sorted((tuple(r)[:3] for r in found.collect()), key=str) == sorted((w[:3] for w in want), key=str)
     assert sorted(((r.doc_id, " ".join(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in out.collect()), key=str) == sorted(
