@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,24 @@ _FILTER_BITS = 22
 
 @dataclass
 class _Windows:
-    """Windows of one length: sorted hashes, and for each the test item and its words' bytes."""
+    """Windows of one length: sorted hashes, and for each the test item and where its words stand in ``said``.
+
+    ``said`` holds the words of all items, one space between them; all lengths share it.
+    """
 
     size: int
     hashes: np.ndarray
     items: np.ndarray
-    words: list[bytes]
-    present: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    said: bytes
+
+    @cached_property
+    def present(self) -> np.ndarray:
+        """Which beginnings of hashes occur; made where it is used, as it is larger than most test sets."""
+        out = np.zeros(1 << _FILTER_BITS, bool)
+        out[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        return out
 
 
 def _spell(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
@@ -45,26 +57,25 @@ def _spell(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
 
 def _test_windows(texts: list[str], window: int) -> list[_Windows]:
     """The windows of numbered test items, by window length."""
-    found: dict[int, list[tuple[int, int, bytes]]] = {}
-    number = 0
+    said, parts, number, length = [], [], 0, 0
     for start, stop, data, offsets in pieces(pa.array(texts, pa.string())):
         words = find_words(data, offsets, ALPHANUMERIC)
-        for i in range(stop - start):
-            first, last = int(words.first[i]), int(words.first[i + 1])
-            size = min(window, last - first)
-            if size:
-                hashes = shingle_hashes(words.hashes[first:last], size)
-                found.setdefault(size, []).extend(
-                    (int(h), number, _spell(data, words.start[first + j:first + j + size], words.end[first + j:first + j + size]))
-                    for j, h in enumerate(hashes))
-            number += 1
-    out = []
-    for size, rows in sorted(found.items()):
-        rows.sort()
-        hashes = np.array([r[0] for r in rows], np.uint64)
-        present = np.zeros(1 << _FILTER_BITS, bool)
-        present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-        out.append(_Windows(size, hashes, np.array([r[1] for r in rows]), [r[2] for r in rows], present))
+        counts, sizes = np.diff(words.first), words.end - words.start
+        if len(sizes):
+            said.append(_spell(data, words.start, words.end) + b" ")
+        end = length + np.cumsum(sizes + 1) - 1
+        begin, length = end - sizes, length + int((sizes + 1).sum())
+        owner = np.repeat(np.arange(stop - start), counts)
+        for size in np.unique(np.minimum(window, counts[counts > 0])):
+            hashes = shingle_hashes(words.hashes, int(size))
+            first = np.flatnonzero((owner[:len(hashes)] == owner[size - 1:]) & (np.minimum(window, counts)[owner[:len(hashes)]] == size))
+            parts.append((int(size), hashes[first], owner[first] + number, begin[first], end[first + size - 1]))
+        number += stop - start
+    whole, out = b"".join(said), []
+    for size in sorted({p[0] for p in parts}):
+        hashes, items, begin, end = (np.concatenate(x) for x in list(zip(*[p for p in parts if p[0] == size]))[1:])
+        order = np.argsort(hashes, kind="stable")
+        out.append(_Windows(size, hashes[order], items[order], begin[order], end[order], whole))
     return out
 
 
@@ -85,7 +96,7 @@ def _search(column: pa.Array, windows: list[_Windows]) -> Iterator[tuple[int, li
             right = np.searchsorted(test.hashes, hashes[maybe], side="right")
             for at, low, high in zip(maybe[right > left], left[right > left], right[right > left]):
                 said = _spell(data, words.start[at:at + test.size], words.end[at:at + test.size])
-                same = [test.items[k] for k in range(low, high) if test.words[k] == said]
+                same = [test.items[k] for k in range(low, high) if test.said[test.start[k]:test.end[k]] == said]
                 if same:
                     items.setdefault(int(owner[at]), set()).update(int(x) for x in same)
                     hit[at] += 1
@@ -128,11 +139,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     for number, (ids, texts) in enumerate(_parts(benchmark, max_bytes)):
         if number:
             out = materialize(out)
-        shared = docs.sparkSession.sparkContext.broadcast(([i or "" for i in ids], texts))
+        # Built once; a Python worker keeps them for all its tasks.
+        shared = docs.sparkSession.sparkContext.broadcast(([i or "" for i in ids], _test_windows(texts, window)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, texts = shared.value
-            windows = _test_windows(texts, window)
+            own, windows = shared.value
             for batch in batches:
                 n_words, hits, cuts, found = [], [], [], []
                 text = batch.column(batch.schema.get_field_index("text"))

@@ -83,9 +83,13 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_linear(rows: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.05,
+def train_linear(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 300, rate: float = 0.05,
                  decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Softmax regression on soft ``labels`` (rows x classes) by Adam: weights (classes x features) and bias."""
+    """Softmax regression on soft ``labels`` (rows x classes) by Adam: weights (classes x features) and bias.
+
+    ``counts`` says how often each row stands for.
+    """
+    part = (counts / counts.sum()).astype(np.float32)[:, None]
     scale = 1 / (rows.std(axis=0) + 0.002)
     x = (rows * scale).astype(np.float32)
     classes = labels.shape[1]
@@ -93,7 +97,7 @@ def train_linear(rows: np.ndarray, labels: np.ndarray, steps: int = 300, rate: f
     labels = labels.astype(np.float32)
     mean, square = np.zeros_like(held), np.zeros_like(held)
     for step in range(1, steps + 1):
-        gap = (softmax(x @ held[:-1] + held[-1]) - labels) / np.float32(len(x))
+        gap = (softmax(x @ held[:-1] + held[-1]) - labels) * part
         slope = np.vstack([x.T @ gap + decay * held[:-1], gap.sum(axis=0)])
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope ** 2
@@ -107,20 +111,23 @@ def text_unit() -> Column:
 
 
 def sample_features(docs: DataFrame, label: str | Callable[[pa.Array], pa.Array], kind: str, features: TextFeatures,
-                    most: int | None) -> tuple[np.ndarray, list]:
-    """Feature rows and labels of about ``most`` rows of ``docs``, chosen by a hash of the text; of all without ``most``.
+                    most: int | None) -> tuple[np.ndarray, list, np.ndarray]:
+    """Feature rows, labels and counts of about ``most`` texts of ``docs``, chosen by a hash of the text; of all without ``most``.
 
+    Equal texts with equal labels are one row with their number as its count, so copies take no room.
     ``label`` names a column or computes the labels from the texts; ``kind`` is its SQL type.
     """
     chosen = docs if most is None else docs.filter(text_unit() < min(1.0, most / max(1, docs.count())))
-    chosen = chosen.select("text", label) if isinstance(label, str) else chosen.select("text")
+    columns = ["text", label] if isinstance(label, str) else ["text"]
+    chosen = chosen.groupBy(*columns).agg(F.count("*").alias("_count"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [r.astype(np.float16).tobytes() for r in features.rows(batch.column(0))]
             labels = batch.column(1) if isinstance(label, str) else label(batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), labels], names=["row", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), labels, batch.column(batch.num_columns - 1)],
+                                             names=["row", "label", "n"])
 
-    found = chosen.mapInArrow(run, f"row binary, label {kind}").collect()
+    found = sorted(chosen.mapInArrow(run, f"row binary, label {kind}, n long").collect(), key=lambda r: (bytes(r["row"]), r["label"]))
     matrix = np.frombuffer(b"".join(r["row"] for r in found), np.float16).reshape(-1, features.size).astype(np.float32)
-    return matrix, [r["label"] for r in found]
+    return matrix, [r["label"] for r in found], np.array([r["n"] for r in found], float)

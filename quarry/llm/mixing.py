@@ -24,10 +24,12 @@ from quarry.llm.words import NON_SPACE, find_words, pieces
 from quarry.session import materialize
 from quarry.sources import read_table
 
-#: Labelled rows that the classifier is fitted on at most (about).
+#: Different labelled texts that the classifier is fitted on at most (about).
 TRAINING_ROWS = 3000
 #: Probabilities are rounded to this many parts.
 PARTS = 32
+#: Groups of documents with equal probabilities that one task takes in each step.
+GROUPS_PER_TASK = 50_000
 FEATURES = TextFeatures(NON_SPACE.normal, bits=11)
 
 
@@ -74,8 +76,10 @@ def count_words(column: pa.Array) -> np.ndarray:
 def fit_domains(labelled: DataFrame, domain: str, rows: int = TRAINING_ROWS) -> DomainModel:
     """Fit the classifier on rows of ``labelled`` (text and ``domain``) that have a label.
 
-    Every domain of the table takes part. Half of the about ``rows`` training rows are dealt evenly to the
-    domains and half by their size; the bias then makes up for the small domains' larger part.
+    Every domain of the table takes part. Half of the about ``rows`` training texts are dealt evenly to the
+    domains and half by their size; the bias then makes up for the small domains' larger part. Copies of a
+    text are one training row with their number as its weight. Null texts count as empty; without any
+    label there is one nameless domain.
     """
     known = labelled.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(domain).cast("string").alias("domain"))
     known = known.filter("domain is not null").withColumn("unit", text_unit())
@@ -87,10 +91,10 @@ def fit_domains(labelled: DataFrame, domain: str, rows: int = TRAINING_ROWS) ->
     # The text with the lowest number is always in, so no domain is left without a row.
     upto = known.sparkSession.createDataFrame([(r.domain, max(float(p), r.first)) for r, p in zip(found, part)], "domain string, upto double")
     chosen = known.join(F.broadcast(upto), "domain").filter("unit <= upto")
-    matrix, labels = sample_features(chosen, "domain", "string", FEATURES, None)
+    matrix, labels, counts = sample_features(chosen, "domain", "string", FEATURES, None)
     member = np.array(labels)[:, None] == np.array(domains)
-    weights, bias = train_linear(matrix, member)
-    return DomainModel(domains, weights, bias + np.log(sizes / sizes.sum()) - np.log(member.mean(axis=0)))
+    weights, bias = train_linear(matrix, member, counts)
+    return DomainModel(domains, weights, bias + np.log(sizes / sizes.sum()) - np.log(counts @ member / counts.sum()))
 
 
 def fit_mix(docs: DataFrame, model: DomainModel, targets: dict[str, float] | None = None, power: float = 0.7,
@@ -100,6 +104,7 @@ def fit_mix(docs: DataFrame, model: DomainModel, targets: dict[str, float] | Non
     Without targets, each domain's present share is raised to ``power``, which lifts small domains. With
     ``least`` = 1 every document is used at least once and the corpus grows as far as the targets need;
     with 0 documents may be left out and the corpus keeps its size. Targets must name domains of the model.
+    Null texts count as empty, columns other than ``text`` are ignored, and an empty table gives an even mix.
     """
     if unknown := sorted(set(targets or ()) - set(model.domains)):
         raise ValueError(f"no labelled documents for the target domains {', '.join(unknown)}")
@@ -113,19 +118,17 @@ def fit_mix(docs: DataFrame, model: DomainModel, targets: dict[str, float] | Non
 
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     groups = materialize(texts.mapInArrow(measure, "parts array<long>, tokens long").groupBy("parts").agg(F.sum("tokens").alias("tokens")))
+    # The groups are few and tiny, and every step starts a task for each of their partitions.
+    groups = groups.coalesce(1 + groups.count() // GROUPS_PER_TASK)
 
     def totals(gradients: list[np.ndarray]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            each = np.zeros(len(model.domains))
             for batch in batches:
-                parts = np.array(batch.column(0).to_pylist(), np.int64).reshape(batch.num_rows, -1)
-                used = _rates(parts, gradients, least) * batch.column(1).to_numpy()
-                each = used @ parts / PARTS if batch.num_rows else np.zeros(0)
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(each)), pa.int32()), pa.array(each, pa.float64())], names=["domain", "tokens"])
-        found = groups.mapInArrow(run, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
-        out = np.zeros(len(model.domains))
-        for place, tokens in found:
-            out[place] = tokens
-        return out
+                parts = np.array(batch.column(0).to_pylist(), np.int64).reshape(-1, len(each))
+                each += (_rates(parts, gradients, least) * batch.column(1).to_numpy()) @ parts / PARTS
+            yield pa.RecordBatch.from_arrays([pa.array([each.tolist()], pa.list_(pa.float64()))], names=["tokens"])
+        return np.sum([r["tokens"] for r in groups.mapInArrow(run, "tokens array<double>").collect()], axis=0)  # one row a task
 
     now = totals([])
     every = max(now.sum(), 1.0)
@@ -148,7 +151,10 @@ def fit_mix(docs: DataFrame, model: DomainModel, targets: dict[str, float] | Non
 
 
 def with_rates(docs: DataFrame, mix: Mix) -> DataFrame:
-    """``docs`` with ``mix_domain`` (the likeliest), ``mix_tokens`` (words) and ``mix_rate`` of each text."""
+    """``docs`` with ``mix_domain`` (the likeliest), ``mix_tokens`` (words) and ``mix_rate`` of each text.
+
+    Columns of ``docs`` that have these names are replaced. Null texts count as empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(mix)
     own = docs.drop("mix_domain", "mix_tokens", "mix_rate")
     names = own.columns
@@ -175,10 +181,12 @@ def mix_documents(docs: DataFrame, domain: str = "lang", targets: dict[str, floa
 
     Rows without a domain or text take part with what the classifier makes of them.
     """
-    rated = with_rates(docs, fit_mix(docs, fit_domains(docs, domain), targets))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.md5(F.coalesce("text", F.lit(""))))
+    others = [name for name in docs.columns if name != "text"]
+    rated = with_rates(docs.select("text", F.struct(*others).alias("others")), fit_mix(docs, fit_domains(docs, domain), targets))
+    key = F.coalesce(F.col("others.doc_id").cast("string"), F.md5(F.coalesce("text", F.lit(""))))
     times = F.array_repeat(F.lit(0), copies(F.col("mix_rate"), key))
-    return rated.select(*docs.columns, F.explode(times).alias("_time")).drop("_time")
+    used = rated.select("text", "others", F.explode(times))
+    return used.select(*[(F.col("text") if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

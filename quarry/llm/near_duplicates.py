@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.words import NON_SPACE, find_words, mix, pieces, shingle_hashes
-from quarry.session import materialize
+from quarry.session import fresh_work_path, materialize
 from quarry.sources import read_table
 
 
@@ -226,14 +225,26 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with ``number``: a unique row number that rises with doc_id, nulls last."""
+    path = fresh_work_path(docs.sparkSession, "numbered")
+    order = F.col("doc_id").asc_nulls_last()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id")).repartitionByRange(order).sortWithinPartitions(order)
+    rows.select("row", F.monotonically_increasing_id().alias("number")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def keep_one_of_each(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
-    """The rows of ``docs``, all columns, without near duplicates: one row stays of each group."""
-    groups = materialize(near_duplicates(docs, rule).filter("kept and doc_id is not null")
-                         .groupBy("doc_id").agg(F.count("*").alias("rows")))
-    once = docs.join(groups.filter("rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(groups.filter("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    parts = [once, repeated, docs.filter(F.col("doc_id").isNull())]
-    return reduce(DataFrame.union, [part.select(docs.columns) for part in parts])
+    """The rows of ``docs``, all columns, without near duplicates: the row with the smallest doc_id stays of each group.
+
+    Where ids are missing or repeated, rows go by number instead, so copies go whatever their ids are.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.filter("doc_id is null or count > 1").isEmpty():
+        return docs.join(near_duplicates(docs, rule).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    kept = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), rule).filter("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("number")), "number", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

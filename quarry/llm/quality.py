@@ -20,7 +20,7 @@ from quarry.llm.hashed_text import TextFeatures, repeated_words, sample_features
 from quarry.llm.words import NON_SPACE, find_words, pieces
 from quarry.sources import read_table
 
-#: Rows that the scorer is fitted on at most (about).
+#: Different texts that the scorer is fitted on at most (about).
 TRAINING_ROWS = 4000
 REJECT = 0.5
 #: Labellers: a value from which on they vote junk, and one up to which they vote clean.
@@ -129,11 +129,11 @@ def train_quality(docs: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     found = texts.mapInArrow(vote, "pattern long").groupBy("pattern").count().collect()  # at most 3 ** labellers rows
     patterns = np.array([r["pattern"] for r in found], np.int64).reshape(-1, 1) // power % 3
     model = fit_label_model(patterns, np.array([r["count"] for r in found], float))
-    matrix, voted = sample_features(texts, lambda column: pa.array(votes(column) @ power), "long", FEATURES, rows)
+    matrix, voted, counts = sample_features(texts, lambda column: pa.array(votes(column) @ power), "long", FEATURES, rows)
     if not voted:
         return QualityModel(model, np.zeros((2, FEATURES.size), np.float32), np.zeros(2))
     junk = model.junk(np.array(voted).reshape(-1, 1) // power % 3)
-    weights, bias = train_linear(matrix, np.stack([1 - junk, junk], axis=1))
+    weights, bias = train_linear(matrix, np.stack([1 - junk, junk], axis=1), counts)
     return QualityModel(model, weights, bias)
 
 
@@ -155,7 +155,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame, reject: float = REJECT) -> DataFrame:
     """The rows of ``docs``, all columns, whose text is not junk. Null and empty texts count as clean."""
-    return score_quality(docs, train_quality(docs)).filter(F.col("junk") < reject).select(docs.columns)
+    others = [name for name in docs.columns if name != "text"]
+    packed = docs.select("text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    good = score_quality(packed, train_quality(docs)).filter(F.col("junk") < reject)
+    return good.select(*[(F.col("text") if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -124,14 +124,15 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """All columns of ``docs`` with the ``shard`` and ``slot`` of every row.
+    """All columns of ``docs`` with the ``shard`` and ``slot`` of every row; columns of these names are replaced.
 
     Texts stay out of the propagation: rows are placed by key and size, then joined back. Repeated rows
-    are told apart by their number among rows that are equal.
+    are told apart by their number among rows that are equal. Rows with null texts have no links. An
+    empty table stays empty.
     """
-    twin = Window.partitionBy("row_key").orderBy(F.lit(0))
-    own = [c for c in docs.columns if c not in ("shard", "slot", "row_key", "twin")]
-    keyed = docs.select(*own, F.md5(F.to_json(F.struct(*own))).alias("row_key")).withColumn("twin", F.row_number().over(twin))
-    keys = keyed.select("row_key", "twin", F.md5("text").alias("text_key"))
-    placed = even_shards(keys, "text_key", shards).select("row_key", "twin", "shard", "slot")
-    return keyed.join(placed, ["row_key", "twin"]).select(*own, "shard", "slot")
+    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    keyed = docs.select(F.struct(*own).alias("row")).withColumn("row_key", F.md5(F.to_json("row")))
+    keyed = keyed.withColumn("twin", F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0))))
+    placed = even_shards(keyed.select("row_key", "twin", F.md5("row.text").alias("text_key")), "text_key", shards)
+    return (keyed.join(placed.select("row_key", "twin", "shard", "slot"), ["row_key", "twin"])
+            .select(*[F.col("row")[c].alias(c) for c in own], "shard", "slot"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import ALPHANUMERIC, find_words, mix, pieces
+from quarry.session import materialize
 from quarry.sources import read_table
 
 BITS = 17
@@ -135,7 +136,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
     unit = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("toxic") == 1, min(1.0, rows / max(1, counts.get(1, 0)))).otherwise(min(1.0, rows / max(1, counts.get(0, 0))))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0)))
-    found = (docs.select("doc_id", "text").join(known.filter(unit < share), "doc_id").filter("text is not null")
+    # At most about ``rows`` ids of each class, so every task can have them and no text is shuffled.
+    chosen = materialize(known.filter(unit < share))
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null")
              .select("doc_id", F.array_join(words, " ").alias("words"), "toxic").collect())
     found = sorted(found, key=lambda r: (r["doc_id"], r["words"]))
     return train_toxicity([r["words"] for r in found], np.array([r["toxic"] for r in found], np.int64))

@@ -15,8 +15,11 @@ from quarry.llm.spans import let
 
 GRAM = 3
 WINDOW = 5
-#: Runs without white space, cut after 12 characters so that texts without spaces have pieces too.
-PIECE = r"\S{1,12}"
+#: Scripts that are written without spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Single characters of unspaced scripts, so that pieces don't depend on where a sentence begins, and otherwise
+#: runs without white space, cut after 12 characters.
+PIECE = rf"[{_UNSPACED}]|[\S&&[^{_UNSPACED}]]{{1,12}}"
 _PLACES = (1 << 31) - 1
 
 
@@ -72,5 +75,21 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """``docs`` with a ``selected`` column: the fingerprint of each ``text`` (see ``fingerprint``)."""
+    """``docs`` with a ``selected`` column: the fingerprint of each ``text`` (see ``fingerprint``).
+
+    An existing ``selected`` is replaced. Null and blank texts have an empty fingerprint.
+    """
     return docs.withColumn("selected", fingerprint(F.col("text"), gram, window))
+
+
+def compare_fingerprints(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``rows`` with two structs: ``fingerprints`` of the columns ``text`` and ``others``, as
+    ``position:hash`` pairs, and ``near``, the likeness of each of ``others`` to ``text``.
+
+    Existing columns of these names are replaced. Null texts count as empty, and two empty texts are alike.
+    """
+    names = [text, *others]
+    kept = [name for name in rows.columns if name not in ("fingerprints", "near")]
+    found = rows.select(*kept, F.struct(*[fingerprint(F.col(name)).alias(name) for name in names]).alias("near"))
+    return found.select(*kept, F.struct(*[fingerprint_text(F.col("near")[name]).alias(name) for name in names]).alias("fingerprints"),
+                        F.struct(*[likeness(F.col("near")[text], F.col("near")[name]).alias(name) for name in others]).alias("near"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import mixing, quality, toxicity
+from quarry.llm.hashed_text import sample_features
 from quarry.sources import read_table
 
 ODD = "doc_id long, text string, lang string, n_chars int, junk string"
@@ -93,3 +94,11 @@ def test_odd_rows_and_empty_tables(spark):
         assert toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows, labels, F.lit(True))).count() == count
         mixed = mixing.mix_documents(rows)
         assert mixed.columns == docs.columns and mixed.count() >= count
+
+
+def test_copies_are_one_training_row(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("the same words again").alias("text"), F.lit("en").alias("lang"))
+    docs = docs.union(spark.createDataFrame([(-1, "ein anderer Text", "de")], "doc_id long, text string, lang string"))
+    rows, labels, counts = sample_features(docs, "lang", "string", mixing.FEATURES, None)
+    assert len(rows) == 2 and dict(zip(labels, counts)) == {"en": 20_000, "de": 1}
+    assert mixing.fit_domains(docs, "lang").domains == ["de", "en"]
