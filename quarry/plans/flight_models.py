@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import seeded_unit
 from quarry.operators.evaluation import binary_summary, class_probability, metric_table
 from quarry.operators.stats import attach_totals
+from quarry.operators.tree_shapley import explain_forest
 from quarry.plans import registry
 from quarry.plans.flights import encode_flights, flights, level_index
 from quarry.session import publish
@@ -52,23 +53,40 @@ def train_forest(rows: DataFrame):
     return model, train
 
 
+def _data_mark(rows: DataFrame) -> str:
+    """A number that changes when the training rows do, so a stored model is only used for its own table."""
+    found = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("flight_id", "label", "features"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
+def delay_forest(spark: SparkSession, rows: DataFrame) -> RandomForestClassificationModel:
+    """The registered forest for these rows; trained and registered if there is none yet."""
+    mark = _data_mark(rows)
+    path = registry.model_path(spark, MODEL_NAME, {"trees": TREES, "data": mark})
+    return RandomForestClassificationModel.load(path) if path else _register_forest(spark, rows, mark)
+
+
+def _register_forest(spark: SparkSession, rows: DataFrame, mark: str) -> RandomForestClassificationModel:
+    model, train = train_forest(rows)
+    auc = binary_summary(on_time_probability(model, rows.filter("split = 'test'")), score=1 - F.col("p_on_time"))["auc"]
+    version, _ = registry.register_model(spark, model, MODEL_NAME)
+    registry.log_run(spark, "flight-delay", MODEL_NAME, {"trees": TREES, "data": mark}, {"AUC": auc}, model_version=version)
+    train.unpersist()
+    return model
+
+
 def flight_delay_training(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest of arrival delay (missing label counted as delayed), evaluated on 20% held out.
 
     The held-out departures' on-time probabilities are stored as ``on_time_scores``.
     """
     rows = model_rows(flights(spark, folder))
-    model, train = train_forest(rows)
-    test = rows.filter(F.col("split") == "test")
-    scores = on_time_probability(model, test).select("flight_id", "label", "prediction", "p_on_time", "predicted_delay")
+    model = _register_forest(spark, rows, _data_mark(rows))
+    scores = on_time_probability(model, rows.filter("split = 'test'")).select("flight_id", "label", "prediction", "p_on_time", "predicted_delay")
     scores = publish(scores, "on_time_scores")
     s = binary_summary(scores, score=1 - F.col("p_on_time"))
-    values = {"accuracy": s["accuracy"], "auc": s["auc"], "precision": s["precision"], "recall": s["recall"],
-              "n_train": train.count(), "n_test": scores.count()}
-    version, _ = registry.register_model(spark, model, MODEL_NAME)
-    registry.log_run(spark, "flight-delay", MODEL_NAME, {"trees": TREES}, {"AUC": s["auc"]}, model_version=version)
-    train.unpersist()
-    return metric_table(spark, values)
+    return metric_table(spark, {"accuracy": s["accuracy"], "auc": s["auc"], "precision": s["precision"], "recall": s["recall"],
+                                "n_train": rows.filter("split = 'train'").count(), "n_test": scores.count()})
 
 
 def on_time_probability(model, rows: DataFrame) -> DataFrame:
@@ -80,13 +98,12 @@ def on_time_probability(model, rows: DataFrame) -> DataFrame:
 def flight_delay_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importance of each input of the delay forest, by feature name, ranked."""
     raw = flights(spark, folder)
-    model, train = train_forest(model_rows(raw))
+    model = delay_forest(spark, model_rows(raw))
     names = feature_names(raw)
     imp = model.featureImportances.toArray().tolist()
     total = sum(imp) or 1.0
     table = spark.createDataFrame([(n, float(v) / total) for n, v in zip(names, imp)], "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature")))
-    train.unpersist()
     return table.withColumn("importance_rank", rank.cast("int"))
 
 
@@ -127,8 +144,7 @@ def delay_response_surface(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted delay probability for every origin and departure hour, on a fixed mid-June Wednesday
     to the busiest destination."""
     raw = flights(spark, folder)
-    rows = model_rows(raw)
-    model, train = train_forest(rows)
+    model = delay_forest(spark, model_rows(raw))
     top_dest = raw.groupBy("DEST").count().orderBy(F.col("count").desc(), F.col("DEST")).limit(1)
     origins = raw.select("ORIGIN").distinct()
     grid = (attach_totals(origins, top_dest.select("DEST"))
@@ -148,6 +164,22 @@ def delay_response_surface(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("DAY_OF_WEEK").cast("double"), F.floor(F.col("CRS_DEP_TIME") / 100).cast("double")),
                  onehot(F.col("_oi"), F.col("_n_levels")), onehot(F.col("_di"), F.col("_nd")))
     scored = model.transform(g.withColumn("features", array_to_vector(x)))
-    train.unpersist()
     return scored.select("ORIGIN", F.floor(F.col("CRS_DEP_TIME") / 100).cast("int").alias("dep_hour"),
                          class_probability().alias("p_delay"))
+
+
+def flight_delay_explanation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each of six inputs raised or lowered every test flight's predicted delay probability.
+
+    The inputs' mean absolute contributions are stored, ranked, as ``delay_input_ranking``.
+    """
+    raw = flights(spark, folder)
+    rows = model_rows(raw)
+    names = feature_names(raw)
+    inputs = {name: [i for i, slot in enumerate(names) if slot == name or slot.startswith(f"{name}_")]
+              for name in [*NUMERIC, "ORIGIN", "DEST"]}
+    found = explain_forest(delay_forest(spark, rows), rows.filter("split = 'train'"), rows.filter("split = 'test'"), "flight_id", inputs)
+    means = found.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    rank = F.row_number().over(Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature")))
+    publish(means.withColumn("importance_rank", rank), "delay_input_ranking")
+    return found.withColumnRenamed("prediction", "delay_probability")

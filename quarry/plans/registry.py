@@ -73,3 +73,11 @@ def latest_model_path(spark: SparkSession, model_name: str, root: str | None = N
     root = root or registry_dir(spark)
     latest = run_log(spark, root).filter(F.col("model_name") == model_name).agg(F.max("model_version")).first()[0]
     return None if latest is None else f"{root}/models/{model_name}/{int(latest)}"
+
+
+def model_path(spark: SparkSession, model_name: str, params: dict, root: str | None = None) -> str | None:
+    """The latest version of ``model_name`` that was logged with exactly these ``params``."""
+    root = root or registry_dir(spark)
+    same = run_log(spark, root).filter((F.col("model_name") == model_name) & (F.col("params") == json.dumps(params, sort_keys=True)))
+    latest = same.agg(F.max("model_version")).first()[0]
+    return None if latest is None else f"{root}/models/{model_name}/{int(latest)}"
