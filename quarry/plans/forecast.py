@@ -15,6 +15,8 @@ once per cutoff (a handful per series) and fit each (series, cutoff) group indep
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, Lon
 
 from quarry.operators.ridge import design_matrix, fit_stats
 from quarry.operators.stats import exact_percentiles
-from quarry.session import materialize, publish
+from quarry.session import is_published, materialize, publish, published
 from quarry.plans.demand import EVENTS, YEARLY_ORDER, YEARLY_PERIOD, WEEKLY_ORDER, WEEKLY_PERIOD, calendar_days, fourier, snapshot
 
 N_CHANGEPOINTS = 25
@@ -430,22 +432,38 @@ def update_states(state: DataFrame, spans: DataFrame, new_rows: DataFrame, keys:
     return materialize(new_x.groupBy(*keys).cogroup(state.groupBy(*keys)).applyInPandas(update, schema))
 
 
-def incremental_update_of(hist: DataFrame, new_days: int = 28, horizon: int = HORIZON) -> DataFrame:
-    """Fit on all but the last ``new_days`` of each series, then add those days to the stored fit."""
-    keys = ["series_id"]
-    last = hist.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    marked = hist.join(last, keys).withColumn("_new", F.col("ds") > F.date_sub("_last", new_days))
-    old, new = marked.filter(~F.col("_new")).drop("_new", "_last"), marked.filter(F.col("_new")).drop("_new", "_last")
-    spans, state = fit_series(old, keys)
-    updated = update_states(publish(state, "forecast_states"), spans, new, keys)
-    moved = spans.join(last, keys).withColumn("last_ds", F.col("_last")).drop("_last")
-    fut = predict(design(future_days(moved, keys, horizon), spans, keys), updated, keys)
+def continue_forecast(hist: DataFrame, name: str, horizon: int = HORIZON) -> DataFrame:
+    """Forecast every series from its stored fit, brought up to date with the days after that fit.
+
+    The stored table ``name`` holds one fit per series with the last day it covers. Only later days of ``hist`` are
+    read into it; series without a fit are fitted from the start. The result is stored as the
+    next version, so the next call goes on from there. Time and y scales stay those of a series' first fit, and
+    days restated after they were covered aren't read again.
+    """
+    keys, spark = ["series_id"], hist.sparkSession
+    if not is_published(spark, name):
+        spans, state = fit_series(hist, keys)
+    else:
+        stored = published(spark, name)
+        known = stored.select(*keys, F.col("last_ds").alias("_covered"))
+        later = hist.join(known, keys).filter(F.col("ds") > F.col("_covered")).drop("_covered")
+        moved = later.groupBy(*keys).agg(F.max("ds").alias("_last"))
+        fits = stored.select([c for c in stored.columns if c not in ("first_ds", "last_ds", "t_scale")])
+        touched = update_states(fits.join(moved, keys, "left_semi"), stored, later, keys)
+        new_spans, new = fit_series(hist.join(known, keys, "left_anti"), keys)
+        state = touched.unionByName(fits.join(moved, keys, "left_anti")).unionByName(new)
+        spans = stored.join(moved, keys, "left").select(*keys, "first_ds", F.coalesce("_last", "last_ds").alias("last_ds"), "t_scale")
+        spans = spans.unionByName(new_spans.select(spans.columns))
+    fitted = publish(state.join(spans, keys), name)
+    ends = fitted.select(*keys, "first_ds", "last_ds", "t_scale")
+    fut = predict(design(future_days(ends, keys, horizon), ends, keys), fitted.drop("first_ds", "last_ds", "t_scale"), keys)
     return fut.select("series_id", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def incremental_forecast_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit after the latest 28 days arrive, continuing from the stored fit; forecast 90 days."""
-    return incremental_update_of(history(spark, folder))
+    """Forecast 90 days from the fit that the last run over this folder left, updated with the days since."""
+    mark = hashlib.md5(folder.rstrip("/").encode()).hexdigest()
+    return continue_forecast(history(spark, folder), f"forecast_fits_{mark}")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,16 +64,48 @@ def publish(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), fmt: s
     older version isn't disturbed. ``published`` reads the latest one.
     """
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dt%H%M%S%f}{uuid.uuid4().hex[:6]}"
-    path = work_path(df.sparkSession, "tables", name, f"version={version}")
+    path = f"{work_path(df.sparkSession, 'tables', name)}/version={version}"
     df.write.partitionBy(*partition_by).format(fmt).save(path)
+    files, place = _files(df.sparkSession, f"{path}/{_SCHEMA}")
+    out = files.create(place, True)
+    out.write(bytearray(df.schema.json(), "utf-8"))
+    out.close()
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
+#: Written last into each version, so a version without it is incomplete. Readers skip such names.
+_SCHEMA = "_schema.json"
+
+
+def _files(spark: SparkSession, path: str) -> tuple:
+    """The file system that ``path`` is on, and the path as that system knows it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def is_published(spark: SparkSession, name: str) -> bool:
+    """Whether a run has stored the table ``name``."""
+    return _latest_version(spark, name) is not None
+
+
+def _latest_version(spark: SparkSession, name: str) -> str | None:
+    files, place = _files(spark, work_path(spark, "tables", name))
+    found = files.globStatus(_files(spark, f"{place}/version=*/{_SCHEMA}")[1]) or []
+    return max((f.getPath().getParent().toString() for f in found), default=None)
+
+
 def published(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
-    """The latest version of a table that a job stored with ``publish``."""
-    versions = spark.read.format(fmt).load(work_path(spark, "tables", name))
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == latest).drop("version")
+    """The latest complete version of a table that a job stored with ``publish``, even if it has no rows."""
+    path = _latest_version(spark, name)
+    if path is None:
+        raise LookupError(f"no run has stored the table {name}")
+    if fmt == "text":  # always one column, named value
+        return spark.read.text(path)
+    files, place = _files(spark, f"{path}/{_SCHEMA}")
+    stored = files.open(place)
+    schema = StructType.fromJson(json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stored, "UTF-8")))
+    stored.close()
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def local_path(path: str) -> str:

@@ -8,10 +8,12 @@ exactly-once; results are read back from the sink folders.
 
 from __future__ import annotations
 
+from bisect import bisect
+
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -19,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from quarry.plans import diabetes, process, requests as req
 from quarry.plans.diabetes_models import FEATURES, parse_payloads, scoring_model
 from quarry.operators.evaluation import class_probability
-from quarry.functions.time import epoch_micros, ntz_as_instant, utc_date, utc_midnight
+from quarry.functions.time import epoch_micros, monday_week_start, ntz_as_instant
 from quarry.session import fresh_work_path, materialize
 from quarry.sources import read_table
 from quarry.sources.tables import stream_table
@@ -48,79 +50,83 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Weekly drift
 
-def drift_bins_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                      stream_folder: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The streaming bin counts per (week, feature, bin), with the fixed baseline profile.
+#: A week is closed once a visit of this many days after its Monday has been seen: the week itself and 24 hours.
+CLOSED_AFTER = 8
+BINS_SCHEMA = "week_start date, feature string, bin int, _c bigint, _sum double, batch bigint"
+DRIFT_SCHEMA = ("week_start date, feature string, n_target bigint, baseline_mean double, target_mean double, "
+                "mean_shift double, psi double, ks double")
+
+
+def run_drift_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
+                     stream_folder: str | None = None) -> None:
+    """Count visits per week, feature and bin as they arrive, and report each week once it is closed.
 
-    The baseline comes from the table in ``folder``; arriving visit files are read from
-    ``stream_folder`` (the same folder by default)."""
+    The baseline comes from the table in ``folder``; arriving files are read from ``stream_folder`` (the
+    same folder by default). Below ``out``, every micro-batch writes its bin counts, the latest day it saw, the drift of the
+    weeks it closed, and the visits that came after their week had closed (``late``). These small tables are
+    the stream's state: a batch reads what earlier ones left, so a replayed batch writes the same rows again.
+    """
     static = diabetes.visits(spark, folder)
-    base = static.filter(F.col("visit_date").between(F.lit(diabetes.BASELINE_START).cast("date"),
-                                                    F.lit(diabetes.BASELINE_END).cast("date")))
-    ref, base_counts = diabetes.baseline_profile(base, diabetes.FEATURES)
-    ref, base_counts = materialize(ref), materialize(base_counts)
+    day = F.col("visit_date").cast("date")
+    base = static.filter(day.between(F.lit(diabetes.BASELINE_START).cast("date"), F.lit(diabetes.BASELINE_END).cast("date")))
+    ref, base_counts = (materialize(part) for part in diabetes.baseline_profile(base, diabetes.FEATURES))
+    closes = F.date_add("week_start", CLOSED_AFTER)
+
+    def write(batch: DataFrame, number: int) -> None:
+        def keep(rows: DataFrame, name: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch={number}")
+
+        batch = batch.filter("visit_date is not null").withColumn("week_start", monday_week_start(day)).persist()
+        before = _stored(spark, f"{out}/latest", "day date, batch bigint").filter(F.col("batch") < number).agg(F.max("day")).first()[0]
+        latest = max((d for d in (before, batch.agg(F.max(day)).first()[0]) if d), default=None)
+        target = batch.filter(day >= F.lit(diabetes.TARGET_START).cast("date"))
+        late = F.coalesce(closes <= F.lit(before).cast("date"), F.lit(False))
+        keep(target.filter(late).drop("week_start"), "late")
+        values = diabetes.long_features(target.filter(~late), diabetes.FEATURES, ["week_start"]).join(F.broadcast(ref), "feature")
+        bins = values.groupBy("week_start", "feature", diabetes._bin_of(F.col("value")).alias("bin")).agg(
+            F.count("*").alias("_c"), F.sum("value").alias("_sum"))
+        # A row without feature says that the week had visits, with or without values.
+        seen = target.filter(~late).select("week_start", F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(0).cast("long"), F.lit(0.0))
+        keep(bins.union(seen.distinct()), "bins")
+        closing = (closes <= F.lit(latest).cast("date")) & ~late
+        held = _stored(spark, f"{out}/bins", BINS_SCHEMA).filter((F.col("batch") <= number) & closing)
+        keep(drift_from_bins(held, ref, base_counts), "drift")
+        keep(spark.createDataFrame([(latest,)], "day date"), "latest")
+        batch.unpersist()
+
     stream = stream_table(spark, stream_folder or folder, "patient_visits", static.schema, max_files)
-    stream = (stream.withColumn("event_ts", utc_midnight("visit_date"))
-              .filter(F.col("visit_date") >= F.lit(diabetes.TARGET_START).cast("date")))
-    long = diabetes.long_features(stream, diabetes.FEATURES, ["event_ts"])
-    binned = long.join(F.broadcast(ref.select("feature", *diabetes.DECILES)), "feature").withColumn(
-        "bin", diabetes._bin_of(F.col("value")))
-    counts = (binned.withWatermark("event_ts", "24 hours")
-              .groupBy(F.window("event_ts", "7 days", startTime="4 days").alias("w"), "feature", "bin")
-              .agg(F.count(F.lit(1)).alias("_c"), F.sum("value").alias("_sum")))
-    return counts, ref, base_counts
-
-
-def drift_from_bins(closed: DataFrame, ref: DataFrame, base_counts: DataFrame) -> DataFrame:
-    """Drift measures of closed weeks from their bin counts (the same formulas as the batch job)."""
-    wk = closed.select(utc_date(F.col("w.start")).alias("week_start"), "feature", "bin", "_c", "_sum")
-    stats = wk.groupBy("week_start", "feature").agg(F.sum("_c").alias("n_target"),
-                                                   (F.sum("_sum") / F.sum("_c")).alias("target_mean"))
-    # A feature without values in a week still gets its row.
-    pairs = stats.select("week_start").distinct().join(F.broadcast(ref.select("feature")))
-    grid = pairs.select("week_start", "feature", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
-    cells = (grid.join(wk.select("week_start", "feature", "bin", "_c"), ["week_start", "feature", "bin"], "left")
-             .join(F.broadcast(base_counts), ["feature", "bin"], "left").join(stats, ["week_start", "feature"], "left")
-             .join(F.broadcast(ref.select("feature", "_n_base", "baseline_mean", "_baseline_std")), "feature"))
-    q = F.coalesce(F.col("_c"), F.lit(0)).cast("double") / F.col("n_target")
-    p = F.coalesce(F.col("_cnt"), F.lit(0)).cast("double") / F.col("_n_base")
-    cum = Window.partitionBy("week_start", "feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    cells = cells.withColumn("_q", q).withColumn("_p", p).withColumn(
-        "_gap", F.abs(F.sum("_q").over(cum) - F.sum("_p").over(cum)))
-    qf, pf = F.greatest(F.col("_q"), F.lit(1e-4)), F.greatest(F.col("_p"), F.lit(1e-4))
-    per = cells.groupBy("week_start", "feature").agg(
-        F.max(F.coalesce("n_target", F.lit(0))).cast("long").alias("n_target"), F.max("baseline_mean").alias("baseline_mean"),
-        F.max("target_mean").alias("target_mean"), F.max("_baseline_std").alias("_std"),
-        F.sum((qf - pf) * F.log(qf / pf)).alias("psi"), F.max("_gap").alias("ks"))
-    return per.select("week_start", "feature", "n_target", "baseline_mean", "target_mean",
-                      F.try_divide(F.col("target_mean") - F.col("baseline_mean"),
-                                   F.when(F.col("_std") != 0, F.col("_std"))).alias("mean_shift"), "psi", "ks")
+    run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def run_drift_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
-                     stream_folder: str | None = None) -> None:
-    counts, ref, base_counts = drift_bins_stream(spark, folder, max_files, stream_folder)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What micro-batches have written below ``path``; nothing before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        drift_from_bins(batch, ref, base_counts).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    run_to_end(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+def drift_from_bins(bins: DataFrame, ref: DataFrame, base_counts: DataFrame) -> DataFrame:
+    """Drift of the weeks in ``bins`` (week_start, feature, bin, _c, _sum), by the batch job's formulas."""
+    counts = bins.filter("feature is not null").groupBy("week_start", "feature", "bin").agg(F.sum("_c").alias("_c"), F.sum("_sum").alias("_sum"))
+    stats = counts.groupBy("week_start", "feature").agg(F.sum("_c").alias("n_target"), (F.sum("_sum") / F.sum("_c")).alias("target_mean"))
+    return diabetes.drift_measures(bins.select("week_start").distinct(), counts.drop("_sum"), stats, ref, base_counts, diabetes.FEATURES)
 
 
 def drift_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly drift of visits read as a stream; a week is reported once 24 hours past its end."""
     root = fresh_work_path(spark, "drift_stream")
-    run_drift_stream(spark, folder, f"{root}/drift", f"{root}/checkpoint")
-    return read_drift(spark, f"{root}/drift")
+    run_drift_stream(spark, folder, root, f"{root}/checkpoint")
+    return read_drift(spark, root)
 
 
-def read_drift(spark: SparkSession, path: str) -> DataFrame:
-    schema = ("week_start date, feature string, n_target bigint, baseline_mean double, target_mean double, "
-              "mean_shift double, psi double, ks double")
-    try:
-        return spark.read.schema(schema).parquet(path).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def read_drift(spark: SparkSession, out: str) -> DataFrame:
+    return _stored(spark, f"{out}/drift", DRIFT_SCHEMA).select(*[part.split()[0] for part in DRIFT_SCHEMA.split(", ")])
+
+
+def read_late_visits(spark: SparkSession, out: str) -> DataFrame:
+    """Visits that came after their week had closed and changed no row."""
+    return spark.read.parquet(f"{out}/late").drop("batch")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -177,20 +183,22 @@ STATE_SCHEMA = StructType([StructField("emitted_us", ArrayType(LongType()))])
 def _emit_within_horizon(key, pdfs, state):
     """Emit a request unless an emitted request of its reference lies within the horizon.
 
-    State per reference: the times of its emitted requests. Requests may arrive in any order and however
+    State per reference: the times of its emitted requests, in order. They lie over seven days apart, so a
+    reference has at most 53 a year, and a request is compared with its two neighbours only. Requests may arrive in any order and however
     late; as emitted rows can't be taken back, a late one also gives way to a request that follows it.
     """
     frames = [p for p in pdfs if not p.empty]
     if not frames:
         return
-    emitted = list(state.get[0]) if state.exists else []
+    emitted = sorted(state.get[0]) if state.exists else []
     rows = pd.concat(frames).sort_values(["event_us", "request_id"])
     keep = []
     for r in rows.itertuples(index=False):
         ts = int(r.event_us)
-        if all(abs(ts - other) > HORIZON_SECONDS * 1_000_000 for other in emitted):
+        place = bisect(emitted, ts)
+        if all(abs(ts - other) > HORIZON_SECONDS * 1_000_000 for other in emitted[max(0, place - 1):place + 1]):
             keep.append(r)
-            emitted.append(ts)
+            emitted.insert(place, ts)
     state.update((emitted,))
     if keep:
         yield pd.DataFrame(keep)[req.OUTBOX_COLUMNS]

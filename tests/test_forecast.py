@@ -109,3 +109,23 @@ def test_interval_coverage_in_backtests(spark, sf001):
     rows = {r.horizon_week: r.coverage for r in fc.forecast_intervals(spark, sf001).collect()}
     assert sorted(rows) == list(range(1, 14))
     assert abs(rows[1] - 0.8) <= 0.1 and all(abs(v - 0.8) <= 0.2 for v in rows.values())
+
+
+def test_second_run_continues_the_first_runs_fit(spark, hist, monkeypatch):
+    cut = hist.agg(F.date_sub(F.max("ds"), 28)).first()[0]
+    one = hist.select("series_id").distinct().orderBy("series_id").first()[0]
+    fc.continue_forecast(hist.filter((F.col("ds") <= cut) & (F.col("series_id") != one)), "fits_of_two_runs").count()
+    fitted = []
+    whole = fc.fit_series
+    monkeypatch.setattr(fc, "fit_series", lambda rows, keys: fitted.append(rows.select("series_id").distinct().count()) or whole(rows, keys))
+    # Covered days are gone from the second run's input, so it can only succeed from the stored fit.
+    later = fc.continue_forecast(hist.filter((F.col("ds") > cut) | (F.col("series_id") == one)), "fits_of_two_runs")
+    assert fitted == [1]
+    spans = fc.spans_of(hist.filter((F.col("ds") <= cut) | (F.col("series_id") == one)), ["series_id"])
+    state = fc.fit_states(fc.design(hist, spans, ["series_id"]), ["series_id"], fc.penalties())
+    ends = hist.groupBy("series_id").agg(F.max("ds").alias("last_ds"))
+    days = fc.design(fc.future_days(ends, ["series_id"]), spans, ["series_id"])
+    want = {(r.series_id, r.ds): r.y for r in days.join(state, "series_id").select("series_id", "ds", fc.dot(F.col("x"), F.col("coef")).alias("y")).collect()}
+    got = {(r.series_id, r.ds): r.yhat for r in later.collect()}
+    scale = max(abs(v) for v in want.values())
+    assert got.keys() == want.keys() and max(abs(got[k] - want[k]) for k in want) < 0.02 * scale

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import demand, diabetes_models, loans, process, recommend, requests, taxi, text, vectors
-from quarry.session import published
+from quarry.session import is_published, publish, published
 from quarry.sources import read_table
 
 
@@ -68,3 +68,13 @@ def test_char_windows_across_blocks(spark):
     got = {(r.conv_id, r.start): (r.window, r.next_char) for r in text.char_windows(df).collect()}
     want = {(1, s): (long[s:s + 40], long[s + 40]) for s in range(0, len(long) - 40, 4)} | {(4, 0): ("x" * 40, "x")}
     assert got == want
+
+
+def test_latest_version_counts_even_without_rows(spark):
+    rows = spark.range(2).withColumn("day", F.lit("monday"))
+    assert not is_published(spark, "two_rows")
+    publish(rows, "two_rows", ("day",))
+    assert published(spark, "two_rows").count() == 2
+    publish(rows.filter("id > 5"), "two_rows", ("day",))
+    latest = published(spark, "two_rows")
+    assert latest.count() == 0 and sorted(latest.columns) == ["day", "id"]

@@ -1,6 +1,8 @@
+import datetime
 import glob
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -56,6 +58,31 @@ def test_drift_stream_restart_gives_same_rows(spark, sf001, scratch_dir):
     assert _rows(jobs.read_drift(spark, out), cols) == _rows(jobs.read_drift(spark, whole_out), cols)
 
 
+def test_late_visits_are_kept_apart(spark, sf0001, scratch_dir):
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/drift"
+    os.makedirs(src)
+    day = datetime.date(2024, 2, 5)
+    source = pq.read_table(os.path.join(sf0001, "patient_visits.parquet"))
+    table = source.to_pandas().sort_values("visit_date")
+
+    def arrive(rows, number):
+        pq.write_table(pa.Table.from_pandas(rows, source.schema, preserve_index=False), f"{src}/patient_visits_{number}.parquet")
+    blank = table["visit_date"].between(day + datetime.timedelta(7), day + datetime.timedelta(13))
+    table.loc[blank, diabetes.FEATURES] = None  # a week in which nothing was measured
+    late = table[table["visit_date"].between(day, day + datetime.timedelta(6))].iloc[::2]
+    arrive(table.drop(late.index), 0)
+    for number, part in enumerate((late.iloc[:3], late.iloc[3:]), 1):
+        jobs.run_drift_stream(spark, sf0001, out, f"{scratch_dir}/ck", max_files=1, stream_folder=src)
+        arrive(part, number)
+    jobs.run_drift_stream(spark, sf0001, out, f"{scratch_dir}/ck", max_files=1, stream_folder=src)
+    kept = jobs.read_late_visits(spark, out)
+    assert sorted(r.visit_id for r in kept.collect()) == sorted(late["visit_id"])
+    rows = {(r.week_start, r.feature): r for r in jobs.read_drift(spark, out).collect()}
+    counted = table.drop(late.index)["visit_date"].between(day, day + datetime.timedelta(6)).sum()
+    assert rows[day, "Age"].n_target == counted and rows[day + datetime.timedelta(7), "Age"].n_target == 0
+    assert len(rows) == 8 * len({week for week, _ in rows})
+
+
 def test_scoring_stream_equals_batch(spark, sf001, scratch_dir):
     model = diabetes_models.scoring_model(spark, sf001)
     jobs.run_scoring_stream(spark, sf001, model, scratch_dir, f"{scratch_dir}/ck")
