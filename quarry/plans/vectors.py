@@ -6,15 +6,18 @@ wise means are grouped sums over (group, position), so no group is gathered in o
 starts from MLlib's k-means|| fit and is refined by exact Lloyd steps in Spark (centres are a
 k x 64 table broadcast to the assignment step) until assignments stop changing, which gives a
 true fixed point. The kernel classifier uses a bounded set of landmark rows; the graph clustering
-uses LSH candidate pairs within a distance bound and a per-row neighbour limit.
+finds neighbours in the leaves of random-projection trees.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.clustering import KMeans, PowerIterationClustering
-from pyspark.ml.feature import BucketedRandomProjectionLSH, PCA
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from quarry.operators.evaluation import metric_table, multiclass_summary
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.stats import attach_totals
 from quarry.plans import registry
-from quarry.session import publish
+from quarry.session import materialize, publish
 from quarry.sources import read_table
 
 DIM = 64
@@ -241,19 +244,50 @@ def vector_kernel_svm(spark: SparkSession, folder: str, n_landmarks: int = LANDM
 # Neighbour-graph clustering
 
 
-def neighbour_graph(df: DataFrame, neighbours: int = 10, bucket_length: float = 2.0, max_distance: float = 4.0) -> DataFrame:
-    """Edges (src, dst, weight) to each row's nearest candidates, found with random-projection LSH."""
-    data = df.select(F.col("vec_id").alias("id"), as_vector("v").alias("features"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=4, seed=0).fit(data)
-    pairs = lsh.approxSimilarityJoin(data, data, max_distance, distCol="dist").select(
-        F.col("datasetA.id").alias("src"), F.col("datasetB.id").alias("dst"), "dist").filter(F.col("src") != F.col("dst"))
-    near = top_k_per_group(pairs, ["src"], ["dist", "dst"], neighbours)
+def _leaves(data: DataFrame, trees: int, leaf: int) -> DataFrame:
+    """(tree, node, vec_id): every tree halves the vectors along random directions until about ``leaf`` are left together."""
+    depth = max(0, math.ceil(math.log2(max(1, data.count()) / leaf)))
+    draw = np.random.default_rng(0).normal(size=(trees, depth, DIM))
+    # A trace of noise by id, so that equal vectors can be halved too.
+    noise = 1 + 1e-9 * seeded_unit("vec_id", "leaf")
+    sides = F.array(*[F.array(*[F.aggregate(F.zip_with("v", F.array(*[F.lit(float(x)) for x in way]), lambda u, w: u * w), F.lit(1e-6),
+                                            lambda total, x: total + x) * noise for way in tree]).cast("array<double>") for tree in draw])
+    rows = materialize(data.select("vec_id", F.posexplode(sides).alias("tree", "side"), F.lit(0).cast("long").alias("node")))
+    for level in range(depth):
+        cuts = rows.groupBy("tree", "node").agg(F.percentile_approx(F.get("side", F.lit(level)), 0.5, 1000).alias("cut"))
+        right = (F.get("side", F.lit(level)) > F.col("cut")).cast("long")
+        rows = materialize(rows.join(cuts, ["tree", "node"]).select("vec_id", "tree", "side", (F.col("node") * 2 + right).alias("node")))
+    return rows.select("tree", "node", "vec_id")
+
+
+def nearest_neighbours(df: DataFrame, neighbours: int = 10, trees: int = 16, leaf: int = 256) -> DataFrame:
+    """(src, dst, dist): about the nearest other vectors of each row of ``df`` (vec_id, v).
+
+    Vectors are compared with those that share a leaf of a random-projection tree. Leaves follow the density of the data,
+    so no distance has to be set, every vector has neighbours, and no leaf grows with the table.
+    """
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        v, ids = np.stack(rows["v"]), rows["vec_id"].to_numpy()
+        size = (v ** 2).sum(axis=1)
+        dist = np.sqrt(np.maximum(size[:, None] + size - 2 * v @ v.T, 0))
+        dist[ids[:, None] == ids] = np.inf
+        near = np.argsort(dist, axis=1, kind="stable")[:, :neighbours]
+        out = pd.DataFrame({"src": np.repeat(ids, near.shape[1]), "dst": ids[near].ravel(), "dist": np.take_along_axis(dist, near, 1).ravel()})
+        return out[np.isfinite(out["dist"])]
+
+    data = df.select(F.col("vec_id").cast("long").alias("vec_id"), "v")
+    found = _leaves(data, trees, leaf).join(data, "vec_id").groupBy("tree", "node").applyInPandas(search, "src long, dst long, dist double")
+    return top_k_per_group(found.groupBy("src", "dst").agg(F.min("dist").alias("dist")), ["src"], ["dist", "dst"], neighbours)
+
+
+def neighbour_graph(df: DataFrame, neighbours: int = 10) -> DataFrame:
+    """Edges (src, dst, weight) between near vectors; weights fall with the distance relative to the mean one."""
+    near = materialize(nearest_neighbours(df, neighbours))
     scale = near.agg(F.avg("dist").alias("_s"))
     edges = attach_totals(near, scale).select(
-        "src", "dst", F.exp(-(F.col("dist") / F.greatest(F.col("_s"), F.lit(1e-12))) ** 2).alias("weight"))
-    sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    return sym.groupBy("src", "dst").agg(F.max("weight").alias("weight")).filter(F.col("src") < F.col("dst"))
+        "src", "dst", F.greatest(F.exp(-(F.col("dist") / F.greatest(F.col("_s"), F.lit(1e-12))) ** 2), F.lit(1e-12)).alias("weight"))
+    pair = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+    return edges.groupBy(*pair).agg(F.max("weight").alias("weight"))
 
 
 def graph_clusters(df: DataFrame, k: int = 2) -> DataFrame:
