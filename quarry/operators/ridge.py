@@ -23,11 +23,10 @@ def solve(gram: np.ndarray, xty: np.ndarray, penalty: np.ndarray) -> np.ndarray:
 
 
 def fit_stats(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, penalty: np.ndarray) -> dict:
-    """Coefficients, residual scale and coefficient covariance factor from sufficient statistics."""
+    """Coefficients, residual scale and effective number of parameters from sufficient statistics."""
     beta = solve(gram, xty, penalty)
     ssr = max(float(yty - 2 * beta @ xty + beta @ gram @ beta), 0.0)
     a_inv = np.linalg.pinv(gram + np.diag(penalty))
     dof = float(np.trace(a_inv @ gram))
     sigma = float(np.sqrt(ssr / max(n - dof, 1.0)))
-    cov = a_inv @ gram @ a_inv
-    return {"beta": beta, "sigma": sigma, "cov": cov, "dof": dof}
+    return {"beta": beta, "sigma": sigma, "dof": dof}

@@ -95,58 +95,40 @@ def _state_schema(keys: list[str], key_types: dict) -> StructType:
     fields = [StructField(k, key_types[k]) for k in keys]
     fields += [StructField("n", LongType()), StructField("y_scale", DoubleType()),
                StructField("coef", ArrayType(DoubleType())), StructField("sigma", DoubleType()),
-               StructField("cov", ArrayType(DoubleType())), StructField("gram", ArrayType(DoubleType())),
+               StructField("gram", ArrayType(DoubleType())),
                StructField("xty", ArrayType(DoubleType())), StructField("yty", DoubleType()),
-               StructField("q_lo", DoubleType()), StructField("q_hi", DoubleType()),
                StructField("cal_h", ArrayType(IntegerType())), StructField("cal_z", ArrayType(DoubleType()))]
     return StructType(fields)
 
 
-def _state_row(key_values: dict, gram, xty, yty, n, y_scale, penalty, x=None, ys=None,
-               band: tuple[float, float] | None = None, cal: tuple[list, list] = ([], [])) -> dict:
-    """A state row. The interval band is the 10% and 90% quantiles of the in-sample residuals in
-    units of sigma (distribution-free, so spikes do not widen it); an update keeps the stored band."""
+def _state_row(key_values: dict, gram, xty, yty, n, y_scale, penalty, cal: tuple[list, list] = ([], [])) -> dict:
+    """A state row; ``cal`` holds the held-out errors that set interval widths, which an update keeps."""
     st = fit_stats(gram, xty, yty, n, penalty)
-    sigma = st["sigma"]
-    if band is None:
-        if x is not None and len(ys) and sigma > 0:
-            resid = (ys - x @ st["beta"]) / sigma
-            band = (min(float(np.quantile(resid, 0.1)), 0.0), max(float(np.quantile(resid, 0.9)), 0.0))
-        else:
-            band = (-Z80, Z80)
     return {**key_values, "n": int(n), "y_scale": float(y_scale), "coef": list(st["beta"] * y_scale),
-            "sigma": sigma * y_scale, "cov": list(st["cov"].ravel()), "gram": list(gram.ravel()),
-            "xty": list(xty), "yty": float(yty), "q_lo": band[0], "q_hi": band[1],
+            "sigma": st["sigma"] * y_scale, "gram": list(gram.ravel()), "xty": list(xty), "yty": float(yty),
             "cal_h": [int(h) for h in cal[0]], "cal_z": [float(z) for z in cal[1]]}
 
 
 CALIBRATION_DAYS = 90
-CALIBRATION_MIN_ROWS = 180
-CALIBRATION_SPLITS = 1
 CALIBRATION_WINDOW = 2  # weeks pooled on each side of a horizon week
 
 
-def holdout_errors(x: np.ndarray, ys: np.ndarray, day: np.ndarray, penalty: np.ndarray,
-                   days: int = CALIBRATION_DAYS, splits: int = CALIBRATION_SPLITS) -> tuple[list, list]:
-    """Refit without the last ``days`` (and again without the last ``2 * days``, ...) of the group
-    and return (horizon day, error / sigma) on the ``days`` after each split.
+def holdout_errors(x: np.ndarray, ys: np.ndarray, day: np.ndarray, penalty: np.ndarray) -> tuple[list, list]:
+    """Refit without the last quarter of the group's days, at most ``CALIBRATION_DAYS``, and return
+    (horizon day, error / sigma) on the days left out.
 
     These honest out-of-sample errors set the interval widths by horizon; only the group's own
     rows are used, so a backtest cutoff never sees data after it.
     """
-    hs, zs = [], []
-    for k in range(1, splits + 1):
-        split = day.max() - k * days
-        fit_rows, hold = day <= split, (day > split) & (day <= split + days)
-        if fit_rows.sum() < CALIBRATION_MIN_ROWS or not hold.any():
-            continue
-        xa, ya = x[fit_rows], ys[fit_rows]
-        st = fit_stats(xa.T @ xa, xa.T @ ya, float(ya @ ya), len(ya), penalty)
-        if st["sigma"] <= 0:
-            continue
-        hs += list(day[hold] - split)
-        zs += list((ys[hold] - x[hold] @ st["beta"]) / st["sigma"])
-    return hs, zs
+    split = day.max() - min(CALIBRATION_DAYS, (day.max() - day.min()) // 4)
+    held = day > split
+    if not held.any():
+        return [], []
+    xa, ya = x[~held], ys[~held]
+    st = fit_stats(xa.T @ xa, xa.T @ ya, float(ya @ ya), len(ya), penalty)
+    if st["sigma"] <= 0:
+        return [], []
+    return list(day[held] - split), list((ys[held] - x[held] @ st["beta"]) / st["sigma"])
 
 
 def fit_states(train_x: DataFrame, keys: list[str], penalty: np.ndarray, target: str = "y",
@@ -162,7 +144,7 @@ def fit_states(train_x: DataFrame, keys: list[str], penalty: np.ndarray, target:
         ys = y / y_scale
         cal = holdout_errors(x, ys, pdf["_day"].to_numpy(dtype=int), penalty) if calibrate else ([], [])
         row = _state_row({k: pdf[k].iloc[0] for k in keys}, x.T @ x, x.T @ ys, float(ys @ ys), len(ys), y_scale,
-                         penalty, x, ys, cal=cal)
+                         penalty, cal)
         return pd.DataFrame([row])
 
     day = F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).alias("_day")
@@ -174,47 +156,45 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def quad_form(x: Column, flat: Column, p: int) -> Column:
-    """x' M x for a p x p matrix stored row-major in ``flat``."""
-    rows = F.transform(F.sequence(F.lit(0), F.lit(p - 1)),
-                       lambda i: F.element_at(x, i + 1) * dot(F.slice(flat, i * p + 1, p), x))
-    return F.aggregate(rows, F.lit(0.0), lambda acc, v: acc + v)
+#: Series with about as long a history, by powers of two, share their held-out errors.
+HISTORY_CLASS = "cast(floor(log2(n)) as int) as _class"
 
 
 def calibration(state: DataFrame, by: list[str]) -> DataFrame:
-    """Per ``by`` group and horizon week: the 10% and 90% quantiles of the held-out standardised
-    errors, pooled over the group's series and over neighbouring weeks (a table of
-    groups x 13 weeks)."""
-    z = (state.select(*by, F.explode(F.arrays_zip("cal_h", "cal_z")).alias("_c"))
+    """Per ``by`` group and history class: ``_cal``, an array by horizon week of the 10% and 90% quantiles of
+    the held-out standardised errors, pooled over the group's series and over neighbouring weeks."""
+    by = [*by, "_class"]
+    z = (state.selectExpr("*", HISTORY_CLASS).select(*by, F.explode(F.arrays_zip("cal_h", "cal_z")).alias("_c"))
          .select(*by, F.ceil(F.col("_c.cal_h") / 7).cast("int").alias("_w"), F.col("_c.cal_z").alias("_z"))
          .select(*by, F.explode(F.sequence(F.col("_w") - CALIBRATION_WINDOW, F.col("_w") + CALIBRATION_WINDOW)).alias("_week"), "_z")
-         .filter(F.col("_week").between(1, 13)))
+         .filter(F.col("_week").between(1, -(-CALIBRATION_DAYS // 7))))
     q = exact_percentiles(z, [*by, "_week"], "_z", [0.1, 0.9])
-    return q.groupBy(*by, "_week").agg(
-        F.least(F.max(F.when(F.col("prob") == 0.1, F.col("value"))), F.lit(0.0)).alias("_cal_lo"),
-        F.greatest(F.max(F.when(F.col("prob") == 0.9, F.col("value"))), F.lit(0.0)).alias("_cal_hi"))
+    weeks = q.groupBy(*by, "_week").agg(
+        F.least(F.max(F.when(F.col("prob") == 0.1, F.col("value"))), F.lit(0.0)).alias("_lo"),
+        F.greatest(F.max(F.when(F.col("prob") == 0.9, F.col("value"))), F.lit(0.0)).alias("_hi"))
+    return weeks.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_week", "_lo", "_hi"))).alias("_cal"))
 
 
-def predict(frame_x: DataFrame, state: DataFrame, keys: list[str], p: int = N_FEATURES,
-            pool_by: list[str] | None = None, origin: str = "last_ds") -> DataFrame:
+def predict(frame_x: DataFrame, state: DataFrame, keys: list[str], pool_by: list[str] | None = None,
+            origin: str = "last_ds") -> DataFrame:
     """Adds yhat and the 80% interval.
 
-    The band per horizon week comes from ``calibration`` (held-out errors pooled over ``pool_by``);
-    where no calibration exists it falls back to the in-sample residual band widened by the
-    coefficient uncertainty.
+    The band of a horizon week comes from ``calibration``, with errors pooled over ``pool_by``. Beyond the last
+    week with held-out errors it widens with the square root of the horizon. Only histories that span
+    less than five days have no such errors; they get the normal band around their residual scale.
     """
-    pool_by = [] if pool_by is None else pool_by
-    j = frame_x.join(state.select(*keys, "coef", "sigma", "cov", "q_lo", "q_hi"), keys)
-    cal = calibration(state, pool_by)
-    week = F.least(F.greatest(F.ceil(F.datediff("ds", origin) / 7), F.lit(1)), F.lit(13)).cast("int")
-    j = j.withColumn("_week", week).join(cal, [*pool_by, "_week"], "left")
-    se = F.col("sigma") * F.sqrt(F.lit(1.0) + F.greatest(quad_form(F.col("x"), F.col("cov"), p), F.lit(0.0)))
-    lo = F.coalesce(F.col("_cal_lo") * F.col("sigma"), F.col("q_lo") * se)
-    hi = F.coalesce(F.col("_cal_hi") * F.col("sigma"), F.col("q_hi") * se)
+    pool = [*(pool_by or []), "_class"]
+    j = frame_x.join(state.select(*keys, "coef", "sigma", F.expr(HISTORY_CLASS)), keys)
+    # One row for each calendar day at most and history class.
+    j = j.join(F.broadcast(calibration(state, pool_by or [])), pool, "left")
+    week = F.greatest(F.ceil(F.datediff("ds", origin) / 7), F.lit(1)).cast("int")
+    known = F.filter("_cal", lambda c: c["_week"] <= week)
+    band = F.get(known, F.size(known) - 1)
+    wider = F.sqrt(week / band["_week"]) * F.col("sigma")
     return (j.withColumn("yhat", dot(F.col("x"), F.col("coef")))
-            .withColumn("yhat_lower", F.col("yhat") + lo)
-            .withColumn("yhat_upper", F.col("yhat") + hi)
-            .drop("q_lo", "q_hi", "_week", "_cal_lo", "_cal_hi"))
+            .withColumn("yhat_lower", F.col("yhat") + F.coalesce(band["_lo"] * wider, -Z80 * F.col("sigma")))
+            .withColumn("yhat_upper", F.col("yhat") + F.coalesce(band["_hi"] * wider, Z80 * F.col("sigma")))
+            .drop("_class", "_cal"))
 
 
 def future_days(spans: DataFrame, keys: list[str], horizon: int = HORIZON) -> DataFrame:
@@ -321,8 +301,13 @@ def backtest_of(hist: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def demand_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Rolling-origin backtest: refit at each cutoff, predict the next 90 days beside the actuals."""
-    return backtest_of(history(spark, folder)).select("series_id", "cutoff", "ds", "y", "yhat", "horizon_days")
+    """Rolling-origin backtest: refit at each cutoff, predict the next 90 days beside the actuals.
+
+    The rows are stored with their intervals as ``demand_backtest``, their errors by horizon day as ``backtest_accuracy``.
+    """
+    rows = publish(backtest_of(history(spark, folder)), "demand_backtest")
+    publish(accuracy_by_horizon(rows), "backtest_accuracy")
+    return rows.select("series_id", "cutoff", "ds", "y", "yhat", "horizon_days")
 
 
 def accuracy_by_horizon(bt: DataFrame) -> DataFrame:
@@ -425,9 +410,8 @@ def update_states(state: DataFrame, spans: DataFrame, new_rows: DataFrame, keys:
             x = design_matrix(list(new["x"]))
             ys = new["y"].to_numpy(float) / scale
             gram, xty, yty, n = gram + x.T @ x, xty + x.T @ ys, yty + float(ys @ ys), n + len(ys)
-        band = (float(o["q_lo"]), float(o["q_hi"]))
         cal = (list(o["cal_h"]) if o["cal_h"] is not None else [], list(o["cal_z"]) if o["cal_z"] is not None else [])
-        return pd.DataFrame([_state_row({k: o[k] for k in keys}, gram, xty, yty, n, scale, penalty, band=band, cal=cal)])
+        return pd.DataFrame([_state_row({k: o[k] for k in keys}, gram, xty, yty, n, scale, penalty, cal)])
 
     return materialize(new_x.groupBy(*keys).cogroup(state.groupBy(*keys)).applyInPandas(update, schema))
 
@@ -448,7 +432,7 @@ def continue_forecast(hist: DataFrame, name: str, horizon: int = HORIZON) -> Dat
         known = stored.select(*keys, F.col("last_ds").alias("_covered"))
         later = hist.join(known, keys).filter(F.col("ds") > F.col("_covered")).drop("_covered")
         moved = later.groupBy(*keys).agg(F.max("ds").alias("_last"))
-        fits = stored.select([c for c in stored.columns if c not in ("first_ds", "last_ds", "t_scale")])
+        fits = stored.select(_state_schema(keys, {"series_id": StringType()}).names)
         touched = update_states(fits.join(moved, keys, "left_semi"), stored, later, keys)
         new_spans, new = fit_series(hist.join(known, keys, "left_anti"), keys)
         state = touched.unionByName(fits.join(moved, keys, "left_anti")).unionByName(new)

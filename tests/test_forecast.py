@@ -129,3 +129,34 @@ def test_second_run_continues_the_first_runs_fit(spark, hist, monkeypatch):
     got = {(r.series_id, r.ds): r.yhat for r in later.collect()}
     scale = max(abs(v) for v in want.values())
     assert got.keys() == want.keys() and max(abs(got[k] - want[k]) for k in want) < 0.02 * scale
+
+
+def test_intervals_of_short_histories_and_long_horizons(spark):
+    # made-up series for the test: a level, a weekly wave and noise over 140 days, of which the last 28 are held back
+    import datetime as dt
+    rng = np.random.default_rng(1)
+    start = dt.date(2023, 3, 1)
+    rows = [(f"s{s:02d}", start + dt.timedelta(days=i), float(50 + s + 4 * math.sin(2 * math.pi * i / 7) + rng.normal(0, 2)))
+            for s in range(40) for i in range(140)]
+    rows += [("one day", start, 5.0)]
+    hist = spark.createDataFrame(rows, "series_id string, ds date, y double")
+    known = hist.filter(F.col("ds") < start + dt.timedelta(days=112))
+    out = fc.forecast_of(known, 200)[0].cache()
+    assert out.count() == 41 * 200 and out.filter("yhat_lower <= yhat and yhat <= yhat_upper").count() == 41 * 200
+    inside = out.join(hist, ["series_id", "ds"]).agg(F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("int"))).first()[0]
+    assert 0.65 <= inside <= 0.95
+    width = {r.ds: r.w for r in out.filter("series_id = 's00'").select("ds", (F.col("yhat_upper") - F.col("yhat_lower")).alias("w")).collect()}
+    assert width[start + dt.timedelta(days=311)] > 1.2 * width[start + dt.timedelta(days=201)]
+
+
+def test_backtest_stores_its_accuracy(spark, sf001):
+    from quarry.session import published
+    rows = fc.demand_backtest(spark, sf001)
+    stored = {r.horizon_days: r for r in published(spark, "backtest_accuracy").collect()}
+    plain = rows.filter("horizon_days = 7").toPandas()
+    error = plain["y"] - plain["yhat"]
+    ape = (error.abs() / plain["y"].abs())[plain["y"] != 0]
+    assert sorted(stored) == sorted(r.horizon_days for r in rows.select("horizon_days").distinct().collect())
+    seventh = stored[7]
+    assert seventh.n == len(plain) and math.isclose(seventh.mse, (error ** 2).mean()) and math.isclose(seventh.rmse ** 2, seventh.mse)
+    assert math.isclose(seventh.mae, error.abs().mean()) and math.isclose(seventh.mape, ape.mean()) and math.isclose(seventh.mdape, ape.median())
