@@ -389,16 +389,17 @@ def index_categories(df: DataFrame, cols: Sequence[str], order: str = "frequency
     return codes
 
 
-def dummies(df: DataFrame, cols: Sequence[str], drop_first: bool = False, max_levels: int = 1000) -> DataFrame:
-    """One 0/1 column per level named ``COL_value``; levels are fitted, sorted and capped at ``max_levels``."""
-    out = df
+def dummies(df: DataFrame, cols: Sequence[str], drop_first: bool = False) -> DataFrame:
+    """One 0/1 column per level named ``COL_value``, levels in order; a missing value stays missing in each.
+
+    The result is as wide as there are levels. For columns with very many, ``index_categories`` and a sparse
+    ``one_hot`` vector keep rows small.
+    """
+    new = {}
     for c in cols:
-        levels = [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).limit(max_levels + 1).collect()]
-        if len(levels) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
-        for lv in levels[1:] if drop_first else levels:
-            out = out.withColumn(f"{c}_{lv}", (F.col(c) == F.lit(lv)).cast("int"))
-    return out
+        levels = [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
+        new |= {f"{c}_{lv}": (F.col(c) == F.lit(lv)).cast("int") for lv in levels[1 if drop_first else 0:]}
+    return df.withColumns(new) if new else df
 
 
 def minmax_scale(train: DataFrame, df: DataFrame, cols: Sequence[str], inverse: bool = False) -> DataFrame:

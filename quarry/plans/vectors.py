@@ -2,7 +2,7 @@
 nearest-neighbour graph clustering.
 
 Vectors are arrays of 64 doubles; rows with a missing or malformed vector are left out. Element-
-wise means are grouped sums over (group, position), so no group is gathered in one task. k-means
+wise means are summed within each partition first, so no group is gathered in one task. k-means
 starts from MLlib's k-means|| fit and is refined by exact Lloyd steps in Spark (centres are a
 k x 64 table broadcast to the assignment step) until assignments stop changing, which gives a
 true fixed point. The kernel classifier uses a bounded set of landmark rows; the graph clustering
@@ -19,6 +19,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.clustering import KMeans, PowerIterationClustering
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +55,8 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 
 def elementwise_mean(df: DataFrame, by: list[str], col: str = "v") -> DataFrame:
-    """Per group: size and the element-wise mean array, from sums per (group, position)."""
-    pos = df.select(*by, F.posexplode(col).alias("_p", "_x"))
-    means = pos.groupBy(*by, "_p").agg(F.avg("_x").alias("_m"), F.count(F.lit(1)).alias("_n"))
-    return means.groupBy(*by).agg(
-        F.max("_n").alias("size"),
-        F.transform(F.array_sort(F.collect_list(F.struct("_p", "_m"))), lambda s: s["_m"]).alias("centre"))
+    """Per group: size and the element-wise mean array."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("size"), vector_to_array(Summarizer.mean(as_vector(col))).alias("centre"))
 
 
 def group_clusters(df: DataFrame, by: list[str]) -> DataFrame:
@@ -147,14 +144,14 @@ def vector_kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def pca_codes(df: DataFrame, k: int = 2) -> DataFrame:
     """Min-max scale each dimension (constant ones to 0), centre, project on the top-k components."""
-    pos = df.select("vec_id", F.posexplode("v").alias("_p", "_x"))
-    rng = pos.groupBy("_p").agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    scaled = pos.join(F.broadcast(rng), "_p").withColumn(
-        "_s", F.when(F.col("_hi") > F.col("_lo"), (F.col("_x") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(0.0))
-    means = scaled.groupBy("_p").agg(F.avg("_s").alias("_mu"))
-    centred = scaled.join(F.broadcast(means), "_p").withColumn("_c", F.col("_s") - F.col("_mu"))
-    rows = centred.groupBy("vec_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("_p", "_c"))), lambda s: s["_c"]).alias("c"))
-    model = PCA(k=k, inputCol="features", outputCol="_pc").fit(rows.select(array_to_vector("c").alias("features")))
+    whole = df.agg(Summarizer.metrics("min", "max", "mean").summary(as_vector()).alias("s")).first().s
+    width = whole.max.toArray() - whole.min.toArray()
+    scale = np.divide(1.0, width, out=np.zeros_like(width), where=width > 0)
+    means, scales = (F.array(*[F.lit(float(x)) for x in a]) for a in (whole.mean.toArray(), scale))
+    # The mean of scaled values is the scaled mean, so one pass over the vectors gives both.
+    centred = F.zip_with(F.zip_with("v", means, lambda x, m: x - m), scales, lambda x, w: x * w)
+    rows = df.select("vec_id", centred.alias("c"))
+    model = PCA(k=k, inputCol="features", outputCol="_pc").fit(rows.select(as_vector("c").alias("features")))
     comps = np.array(model.pc.toArray(), dtype=float)  # DIM x k
     for j in range(k):
         col = comps[:, j]

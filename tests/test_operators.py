@@ -95,6 +95,8 @@ def test_cleaning_and_features(spark, people):
     assert rec[1] == "ex" and rec[2] == "y"
     d = frames.dummies(people, ["grp"], drop_first=True)
     assert "grp_y" in d.columns and "grp_x" not in d.columns
+    wide = frames.dummies(spark.range(1200).withColumn("code", F.concat(F.lit("k"), "id")), ["code"])
+    assert len(wide.columns) == 2 + 1200 and wide.filter("id = 1100").select("code_k1100", "code_k1").first() == (1, 0)
     train = people.filter("id <= 3")
     scaled = frames.minmax_scale(train, people, ["score"])
     back = frames.minmax_scale(train, scaled, ["score"], inverse=True)
