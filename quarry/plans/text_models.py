@@ -22,6 +22,8 @@ from quarry.plans.text import labelled_documents
 
 MODEL_NAME = "spam_filter"
 HASH_FEATURES = 1 << 18
+# Most hash buckets are empty. A whole count for each would outweigh the words that a small class has.
+SMOOTHING = 0.01
 
 
 def spam_pipeline() -> Pipeline:
@@ -31,7 +33,7 @@ def spam_pipeline() -> Pipeline:
         HashingTF(inputCol="filtered", outputCol="tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf"),
         VectorAssembler(inputCols=["tfidf", "length"], outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=SMOOTHING),
     ])
 
 
@@ -43,9 +45,12 @@ def weighted_f1(scored: DataFrame) -> float | None:
 
 
 def spam_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the text classifier of the toxic label and evaluate it on the held-out 30% of documents."""
+    """Train the text classifier of the toxic label and evaluate it on the held-out 30% of documents.
+
+    Length counts on a log scale: naive Bayes takes features as counts, and hundreds of characters would outweigh all words.
+    """
     docs = labelled_documents(spark, folder).select(
-        "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("_text"), F.length(F.coalesce(F.col("text"), F.lit(""))).cast("double").alias("length"),
+        "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("_text"), F.log1p(F.length(F.coalesce(F.col("text"), F.lit("")))).alias("length"),
         F.col("toxic").cast("double").alias("label"), seeded_unit("doc_id", 0).alias("u"))
     train = docs.filter(F.col("u") >= 0.3).cache()
     test = docs.filter(F.col("u") < 0.3)
