@@ -5,10 +5,12 @@ document's signature, so a signature of 150 values costs 75 hash evaluations per
 values agree between two documents with probability equal to their Jaccard similarity. Signatures
 are cut into bands, and documents that share a band are candidates.
 
-No bucket is expanded into all pairs. Texts with equal shingle sets are one node from the start; each
-bucket compares its members with a few leaders; and buckets that still hold several components after
-that compare the members outside their main component with the rest, block by block inside tasks.
-Every reported link is confirmed on the full shingle sets.
+No bucket is expanded into all pairs. Texts with equal shingle sets are one node from the start, and
+each bucket compares its members with a few leaders. Buckets that still hold several components after
+that are searched by rare shingles: two sets that are similar enough must share one of their rarest, so
+pages of one template that differ in the rest are never compared. Where many members share a rare
+shingle, those outside the main component meet the others block by block inside tasks. Every reported
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,13 +29,19 @@ from quarry.llm.words import NON_SPACE, find_words, mix, pieces, shingle_hashes
 from quarry.session import fresh_work_path, materialize
 from quarry.sources import read_table
 
+#: Slots of the table that counts shingles to tell rare from common ones. Its size is fixed; shingles that
+#: share a slot only change which of them counts as rarer.
+COUNT_SLOTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
     """What counts as a near duplicate, and how candidates are searched.
 
     With 30 bands of 5 values a pair at similarity 0.80 is missed with probability 7e-6, at 0.85
-    with 2e-8. ``similarity`` is in percent, so the comparison is exact in integers.
+    with 2e-8. ``similarity`` is in percent, so the comparison is exact in integers. ``block`` is the
+    number of shingles one task holds at a time (a longer text is a block of its own), ``group`` the
+    number of texts around one rare shingle up to which they are compared pair by pair.
     """
 
     words: int = 5
@@ -42,7 +50,8 @@ class NearDuplicateRule:
     band_values: int = 5
     seed: int = 11
     leaders: int = 4
-    block: int = 1024
+    block: int = 400_000
+    group: int = 16
 
 
 def _multipliers(rule: NearDuplicateRule) -> np.ndarray:
@@ -152,32 +161,97 @@ def _confirmed(tasks: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> Da
             .groupBy("task").applyInArrow(run, "a binary, b binary"))
 
 
+def _pair_tasks(pairs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Tasks that compare each ``leader`` with its nodes, from (leader, leader_doc, node, doc_id, size)."""
+    block = F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.ceil(F.col("total") / rule.block)))
+    sized = pairs.join(pairs.groupBy("leader").agg(F.sum("size").alias("total")), "leader")
+    sized = sized.withColumn("task", F.struct("leader", block.alias("block")))
+    many = sized.select("task", F.lit(False).alias("few"), "node", F.col("node").alias("comp"), "doc_id")
+    few = sized.select("task", F.lit(True).alias("few"), F.col("leader").alias("node"),
+                       F.col("leader").alias("comp"), F.col("leader_doc").alias("doc_id")).distinct()
+    return many.union(few)
+
+
 def _leader_tasks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Compare each bucket's members with its first few nodes, each pair once over all bands."""
     first = Window.partitionBy("key").orderBy("node")
     leaders = (members.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= rule.leaders)
                .select("key", F.col("node").alias("leader"), F.col("doc_id").alias("leader_doc")))
     pairs = materialize(members.join(leaders, "key").filter(F.col("leader") < F.col("node"))
-                        .select("leader", "leader_doc", "node", "doc_id").distinct())
-    block = F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.ceil(F.col("n") / rule.block)))
-    sized = pairs.join(pairs.groupBy("leader").agg(F.count("*").alias("n")), "leader")
-    sized = sized.withColumn("task", F.struct("leader", block.alias("block")))
-    many = sized.select("task", F.lit(False).alias("few"), "node", F.col("node").alias("comp"), "doc_id")
-    few = sized.select("task", F.lit(True).alias("few"), F.col("leader").alias("node"),
-                       F.col("leader").alias("comp"), F.col("leader_doc").alias("doc_id")).distinct()
-    return many.union(few)
+                        .select("leader", "leader_doc", "node", "doc_id", "size").distinct())
+    return _pair_tasks(pairs, rule)
 
 
-def _unsettled_tasks(members: DataFrame, labels: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Within buckets too large for their leaders to have met everyone: members outside the main
-    component against all members, cut into blocks on both sides."""
-    large = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > rule.leaders + 1)
+def _unsettled(members: DataFrame, labels: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Members, with their component, of buckets that hold several components and were too large for
+    their leaders to have met everyone."""
+    large = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > rule.leaders + 1).select("key")
     held = members.join(large, "key").join(labels, "node", "left").withColumn("comp", F.coalesce("label", "node"))
-    shares = held.groupBy("key", "comp").agg(F.count("*").alias("part"))
+    several = held.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low < high")
+    return held.join(several.select("key"), "key").select("key", "node", "doc_id", "size", "comp")
+
+
+def _shingle_counts(texts: DataFrame, rule: NearDuplicateRule) -> np.ndarray:
+    """In how many ``texts`` the shingles of each slot occur."""
+    words = rule.words
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0), words):
+                counts[_slots(shingles)] += 1
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+    found = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def _rare_shingles(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """(shingle, node): the rarest shingles of every node, so many that two similar nodes share one.
+
+    Sets x and y at similarity t share at least t * |x| shingles. If all are put in one order, the first
+    |x| - t * |x| + 1 of x and as many of y by its size cannot be disjoint.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, rule))
+    words, similarity = rule.words, rule.similarity
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, nodes = [np.zeros(0, np.uint64)], []
+            for shingles in shingle_sets(batch.column(0), words):
+                needed = len(shingles) + (-similarity * len(shingles)) // 100 + 1 if len(shingles) else 0
+                rare.append(shingles[np.lexsort((shingles, shared.value[_slots(shingles)]))[:needed]])
+                nodes += [_node(shingles)] * needed
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rare).view(np.int64)), pa.array(nodes, pa.binary())],
+                                             names=["shingle", "node"])
+
+    return texts.select("text").mapInArrow(run, "shingle long, node binary")
+
+
+def _rare_pairs(groups: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Pairs of different components around one rare shingle, each once, if their sizes allow a link."""
+    small = groups.filter(F.col("n") <= rule.group)
+    leaders = small.select("shingle", F.col("node").alias("leader"), F.col("doc_id").alias("leader_doc"),
+                           F.col("comp").alias("leader_comp"), F.col("size").alias("leader_size"))
+    alike = 100 * F.least("size", "leader_size") >= rule.similarity * F.greatest("size", "leader_size")
+    return (small.join(leaders, "shingle").filter((F.col("leader") < F.col("node")) & (F.col("leader_comp") != F.col("comp")) & alike)
+            .select("leader", "leader_doc", "node", "doc_id", "size").distinct())
+
+
+def _block_tasks(held: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Within each bucket, members outside the main component against all members, cut into blocks on both sides."""
+    shares = held.groupBy("key", "comp").agg(F.sum("size").alias("part"))
     main = (shares.groupBy("key").agg(F.max_by("comp", F.struct("part", "comp")).alias("main"),
                                       F.sum("part").alias("total"), F.max("part").alias("most"))
             .filter(F.col("total") > F.col("most")))
-    held = held.select("key", "node", "doc_id", "comp").join(main, "key")
+    held = held.join(main, "key")
     blocks = F.ceil(F.col("total") / rule.block).cast("int")
     few_blocks = F.ceil((F.col("total") - F.col("most")) / rule.block).cast("int")
     spot = F.xxhash64("node")
@@ -193,6 +267,27 @@ def _unsettled_tasks(members: DataFrame, labels: DataFrame, rule: NearDuplicateR
     return many.union(few)
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder in columns, which takes less room than a checkpoint."""
+    path = fresh_work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _remaining_links(held: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Links among ``held``, the members of unsettled buckets, that their leaders could not find."""
+    nodes = held.select("node", "doc_id", "size", "comp").distinct()
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = _stored(rows.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi"), "unsettled-texts")
+    rare = _stored(_rare_shingles(texts, rule).join(nodes, "node"), "rare-shingles")
+    mixed = (rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("comp").alias("low"), F.max("comp").alias("high"))
+             .filter("low < high").select("shingle", "n"))
+    groups = _stored(rare.join(mixed, "shingle"), "mixed-groups")
+    crowded = groups.filter(F.col("n") > rule.group).select("node").distinct()
+    near = _confirmed(_pair_tasks(materialize(_rare_pairs(groups, rule)), rule), texts, rule)
+    return near.union(_confirmed(_block_tasks(held.join(crowded, "node", "left_semi"), rule), texts, rule))
+
+
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
     """Every row's near-duplicate group: doc_id, n_shingles, component_id, kept.
 
@@ -205,14 +300,16 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     """
     hashed = materialize(signatures(docs, rule))
     nodes = (hashed.filter(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
-             .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
+             .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
     nodes = materialize(nodes)
-    members = nodes.select(F.explode("bands").alias("key"), "node", "doc_id")
+    members = nodes.select(F.explode("bands").alias("key"), "node", "doc_id", "size")
     links = materialize(_confirmed(_leader_tasks(members, rule), docs, rule))
     labels = connected_components(links)
-    rest = materialize(_confirmed(_unsettled_tasks(members, labels, rule), docs, rule))
-    if not rest.isEmpty():
-        labels = connected_components(links.union(rest))
+    held = materialize(_unsettled(members, labels, rule))
+    if not held.isEmpty():
+        rest = materialize(_remaining_links(held, docs, rule))
+        if not rest.isEmpty():
+            labels = connected_components(links.union(rest))
     named = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
     smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     groups = named.join(smallest, "label").select("node", "component_id")

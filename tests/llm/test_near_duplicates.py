@@ -62,10 +62,27 @@ def test_components_equal_brute_force(spark, words, similarity):
     rows = corpus()
     docs = spark.createDataFrame([(*r, b"x") for r in rows], "doc_id long, text string, node binary")
     # Small blocks and one leader, so that the search inside large buckets has work to do.
-    for rule in (NearDuplicateRule(words, similarity), NearDuplicateRule(words, similarity, leaders=1, block=7)):
+    small = [NearDuplicateRule(words, similarity, leaders=1, block=700, group=group) for group in (1, 16)]
+    for rule in [NearDuplicateRule(words, similarity), *small]:
         assert sorted(tuple(r) for r in near_duplicates(docs, rule).collect()) == components(rows, words, similarity)
 
 
+def test_twins_among_pages_of_one_template_are_found(spark):
+    """Made-up pages share most of their words; some have a near copy, the others no link."""
+    rng = random.Random(9)
+    template = [f"t{i}" for i in range(160)]
+    rows = []
+    for i in range(400):
+        page = template + [f"p{i}x{j}" for j in range(40)]
+        rows.append((len(rows), " ".join(page)))
+        if i % 5 == 0:
+            page[rng.randrange(200)] = "edited"
+            rows.append((len(rows), " ".join(page)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for rule in (NearDuplicateRule(), NearDuplicateRule(leaders=1, block=5000, group=1)):
+        assert sorted(tuple(r) for r in near_duplicates(docs, rule).collect()) == components(rows, 5, 80)
+
+
 def test_nulls_repeated_rows_and_empty_tables(spark):
     text = "a b c d e f g h"
     rows = [(5, text), (5, text), (7, text.upper()), (None, text), (None, "other words stand here alone today"), (8, None), (None, None)]
