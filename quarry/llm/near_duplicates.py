@@ -6,11 +6,11 @@ values agree between two documents with probability equal to their Jaccard simil
 are cut into bands, and documents that share a band are candidates.
 
 No bucket is expanded into all pairs. Texts with equal shingle sets are one node from the start, and
-each bucket compares its members with a few leaders. Buckets that still hold several components after
-that are searched by rare shingles: two sets that are similar enough must share one of their rarest, so
-pages of one template that differ in the rest are never compared. Where many members share a rare
-shingle, those outside the main component meet the others block by block inside tasks. Every reported
-link is confirmed on the full shingle sets.
+each bucket compares its members with a few leaders. In buckets that still hold several components
+after that, members outside the main component meet the others block by block inside tasks. Where more
+than one block lies outside, rare shingles first tell who can be similar at all: such sets must share
+one of their rarest, so pages of one template that differ in the rest are never compared. Every
+reported link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class NearDuplicateRule:
     band_values: int = 5
     seed: int = 11
     leaders: int = 4
-    block: int = 400_000
+    block: int = 200_000
     group: int = 16
 
 
@@ -182,13 +182,19 @@ def _leader_tasks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     return _pair_tasks(pairs, rule)
 
 
+def _with_main(held: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the ``main`` one, its size ``most`` and the ``total``."""
+    shares = held.groupBy("key", "comp").agg(F.sum("size").alias("part"))
+    main = (shares.groupBy("key").agg(F.max_by("comp", F.struct("part", "comp")).alias("main"),
+                                      F.sum("part").alias("total"), F.max("part").alias("most"))
+            .filter(F.col("total") > F.col("most")))
+    return held.join(main, "key").select("key", "node", "doc_id", "size", "comp", "main", "total", "most")
+
+
 def _unsettled(members: DataFrame, labels: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Members, with their component, of buckets that hold several components and were too large for
-    their leaders to have met everyone."""
+    """Members of buckets that hold several components and were too large for their leaders to have met everyone."""
     large = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > rule.leaders + 1).select("key")
-    held = members.join(large, "key").join(labels, "node", "left").withColumn("comp", F.coalesce("label", "node"))
-    several = held.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low < high")
-    return held.join(several.select("key"), "key").select("key", "node", "doc_id", "size", "comp")
+    return _with_main(members.join(large, "key").join(labels, "node", "left").withColumn("comp", F.coalesce("label", "node")))
 
 
 def _shingle_counts(texts: DataFrame, rule: NearDuplicateRule) -> np.ndarray:
@@ -247,11 +253,6 @@ def _rare_pairs(groups: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 def _block_tasks(held: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Within each bucket, members outside the main component against all members, cut into blocks on both sides."""
-    shares = held.groupBy("key", "comp").agg(F.sum("size").alias("part"))
-    main = (shares.groupBy("key").agg(F.max_by("comp", F.struct("part", "comp")).alias("main"),
-                                      F.sum("part").alias("total"), F.max("part").alias("most"))
-            .filter(F.col("total") > F.col("most")))
-    held = held.join(main, "key")
     blocks = F.ceil(F.col("total") / rule.block).cast("int")
     few_blocks = F.ceil((F.col("total") - F.col("most")) / rule.block).cast("int")
     spot = F.xxhash64("node")
@@ -276,16 +277,21 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
 
 def _remaining_links(held: DataFrame, docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Links among ``held``, the members of unsettled buckets, that their leaders could not find."""
-    nodes = held.select("node", "doc_id", "size", "comp").distinct()
+    outside = F.col("total") - F.col("most")
+    wide = held.filter(outside > rule.block)
+    if wide.isEmpty():
+        return _confirmed(_block_tasks(held, rule), docs, rule)
+    nodes = wide.select("node", "doc_id", "size", "comp").distinct()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = _stored(rows.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi"), "unsettled-texts")
     rare = _stored(_rare_shingles(texts, rule).join(nodes, "node"), "rare-shingles")
     mixed = (rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("comp").alias("low"), F.max("comp").alias("high"))
              .filter("low < high").select("shingle", "n"))
     groups = _stored(rare.join(mixed, "shingle"), "mixed-groups")
-    crowded = groups.filter(F.col("n") > rule.group).select("node").distinct()
     near = _confirmed(_pair_tasks(materialize(_rare_pairs(groups, rule)), rule), texts, rule)
-    return near.union(_confirmed(_block_tasks(held.join(crowded, "node", "left_semi"), rule), texts, rule))
+    crowded = groups.filter(F.col("n") > rule.group).select("node").distinct()
+    left = _with_main(wide.select("key", "node", "doc_id", "size", "comp").join(crowded, "node", "left_semi"))
+    return near.union(_confirmed(_block_tasks(held.filter(outside <= rule.block).unionByName(left), rule), docs, rule))
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
