@@ -3,8 +3,8 @@ nearest-neighbour graph clustering.
 
 Vectors are arrays of 64 doubles; rows with a missing or malformed vector are left out. Element-
 wise means are summed within each partition first, so no group is gathered in one task. k-means
-starts from MLlib's k-means|| fit and is refined by exact Lloyd steps in Spark (centres are a
-k x 64 table broadcast to the assignment step) until assignments stop changing, which gives a
+starts from MLlib's k-means|| centres and is refined by exact Lloyd steps in Spark (one pass a step
+for all k, which sums each partition's clusters) until assignments stop changing, which gives a
 true fixed point. The kernel classifier uses a bounded set of landmark rows; the graph clustering
 finds neighbours in the leaves of random-projection trees.
 """
@@ -12,9 +12,11 @@ finds neighbours in the leaves of random-projection trees.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.clustering import KMeans, PowerIterationClustering
 from pyspark.ml.feature import PCA
@@ -79,12 +81,9 @@ def embedding_label_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign(df: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Adds ``cluster``: the nearest centre, ties to the lower index."""
-    spark = df.sparkSession
-    table = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, c array<double>")
-    cs = table.agg(F.array_sort(F.collect_list(F.struct("cluster", "c"))).alias("_cs"))
-    j = attach_totals(df, cs)
-    d = F.transform("_cs", lambda s: F.struct(squared_distance(F.col("v"), s["c"]).alias("d"), s["cluster"].alias("k")))
-    return j.withColumn("cluster", F.array_min(d)["k"].cast("int")).drop("_cs")
+    table = np.array(centres, float)
+    cluster = F.pandas_udf(lambda v: pd.Series(_nearest(np.stack(v), table)), "int")
+    return df.withColumn("cluster", cluster("v"))
 
 
 def farthest(assigned: DataFrame, centres: list[list[float]], n: int) -> list[list[float]]:
@@ -96,39 +95,86 @@ def farthest(assigned: DataFrame, centres: list[list[float]], n: int) -> list[li
     return [list(r.v) for r in rows.collect()]
 
 
-def lloyd(df: DataFrame, centres: list[list[float]], k: int | None = None) -> tuple[list[list[float]], DataFrame]:
-    """Exact Lloyd steps until no vector changes its cluster; returns final centres and assigned rows.
-
-    Every step lowers the sum of squares, so the steps end. Each starts from ``df`` and the centres alone.
-    Clusters that are empty or missing from ``k`` begin anew at the vectors farthest from their centres;
-    there are fewer than ``k`` only if there are fewer different vectors.
+def _nearest(v: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per row of ``v`` the nearest centre, ties to the lower index."""
+    size, own = (centres ** 2).sum(axis=1), (v ** 2).sum(axis=1)
+    away = size - 2 * v @ centres.T
+    near = away.argmin(axis=1)
+    # Where rounding could decide between two centres, the differences themselves are squared.
+    margin = 1e-12 * (own + size.max())
+    close = np.flatnonzero((away <= (away.min(axis=1) + margin)[:, None]).sum(axis=1) > 1)
+    near[close] = np.stack([((v[close] - c) ** 2).sum(axis=1) for c in centres], axis=1).argmin(axis=1)
+    return near
+
+
+def _cluster_means(df: DataFrame, centres: dict[int, np.ndarray], before: dict[int, np.ndarray]) -> tuple[dict[int, list[list[float]]], dict[int, int]]:
+    """In one pass for all sets of centres: the means of their non-empty clusters, and how many vectors had another cluster with ``before``."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, counts, moved = {k: np.zeros(c.shape) for k, c in centres.items()}, {k: np.zeros(len(c)) for k, c in centres.items()}, dict.fromkeys(centres, 0)
+        for batch in batches:
+            if batch.num_rows:
+                v = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+                for k, c in centres.items():
+                    near = _nearest(v, c)
+                    member = near == np.arange(len(c))[:, None]
+                    sums[k] += member.astype(float) @ v
+                    counts[k] += member.sum(axis=1)
+                    moved[k] += int((near != _nearest(v, before[k])).sum()) if k in before else 0
+        rows = [{"k": k, "cluster": j, "n": counts[k][j], "moved": moved[k] if j == 0 else 0, "total": sums[k][j]} for k in centres for j in range(len(sums[k]))]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("k", pa.int32()), ("cluster", pa.int32()), ("n", pa.float64()), ("moved", pa.int64()), ("total", pa.list_(pa.float64()))]))
+
+    parts = df.select("v").mapInArrow(add, "k int, cluster int, n double, moved long, total array<double>")
+    found = parts.groupBy("k", "cluster").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"),
+                                              Summarizer.sum(array_to_vector("total")).alias("total")).collect()
+    means, moves = {k: [] for k in centres}, dict.fromkeys(centres, 0)
+    for r in sorted(found, key=lambda r: (r.k, r.cluster)):
+        moves[r.k] += r.moved
+        if r.n:
+            means[r.k].append((r.total.toArray() / r.n).tolist())
+    return means, moves
+
+
+def fixed_points(df: DataFrame, starts: dict[int, list[list[float]]]) -> dict[int, list[list[float]]]:
+    """Exact Lloyd steps from each k's starting centres until no vector changes its cluster; returns the centres by k.
+
+    A step is one pass over ``df`` for all k that still change. Every step lowers the sums of squares, so the steps end.
+    Clusters that are empty or missing from k begin anew at the vectors farthest from their centres;
+    there are fewer than k only if there are fewer different vectors.
     """
+    centres, before, done = {k: np.array(c, float) for k, c in starts.items()}, {}, {}
+    while centres:
+        means, moved = _cluster_means(df, centres, before)
+        for k, new in means.items():
+            old = centres[k]
+            if k in before and not moved[k] and len(new) == len(old):
+                done[k] = old.tolist()
+                del centres[k], before[k]
+                continue
+            if len(new) < k:
+                new = new + farthest(assign(df, old.tolist()), old.tolist(), k - len(new))
+            before.pop(k, None)
+            if len(new) == len(old) and np.allclose(new, old, rtol=1e-6, atol=1e-9):
+                before[k] = old
+            centres[k] = np.array(new, float)
+    return done
+
+
+def lloyd(df: DataFrame, centres: list[list[float]], k: int | None = None) -> tuple[list[list[float]], DataFrame]:
+    """The fixed point that Lloyd steps reach from ``centres``: final centres and assigned rows."""
     k = k or len(centres)
-    while True:
-        assigned = assign(df, centres).cache()
-        means = {r.cluster: list(r.centre) for r in elementwise_mean(assigned, ["cluster"]).collect()}
-        new = [means[j] for j in sorted(means)]
-        if len(new) < k:
-            new += farthest(assigned, centres, k - len(new))
-        if len(new) == len(centres) and np.allclose(new, centres, rtol=1e-6, atol=1e-9):
-            again = assign(assigned.withColumnRenamed("cluster", "_before"), new)
-            if again.filter("cluster != _before").isEmpty():
-                return new, assigned
-        assigned.unpersist()
-        centres = new
+    final = fixed_points(df, {k: centres})[k]
+    return final, assign(df, final)
 
 
 def kmeans_sweep(df: DataFrame, ks: range = range(2, 10), seed: int = 0) -> DataFrame:
     spark = df.sparkSession
     data = df.select("vec_id", "v", as_vector("v").alias("features")).cache()
+    # MLlib chooses the starts; its further steps would be the same ones, but one k at a time.
+    starts = {k: [c.tolist() for c in KMeans(k=k, seed=seed, featuresCol="features", maxIter=1).fit(data).clusterCenters()] for k in ks}
     rows = []
-    for k in ks:
-        model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(data)
-        centres, assigned = lloyd(data, [c.tolist() for c in model.clusterCenters()], k)
-        stats = group_clusters(assigned, ["cluster"]).collect()
-        for r in stats:
+    for k, centres in sorted(fixed_points(data, starts).items()):
+        for r in group_clusters(assign(data, centres), ["cluster"]).collect():
             rows.append((k, int(r.cluster), int(r.size), [float(x) for x in r.centre], float(r.wss)))
-        assigned.unpersist()
     data.unpersist()
     return spark.createDataFrame(rows, "k int, cluster int, size bigint, centre array<double>, wss double")
 
