@@ -306,10 +306,10 @@ def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def naive_bayes_table(docs: DataFrame, label: str = "toxic") -> DataFrame:
     """Closed-form multinomial naive Bayes with add-one smoothing: one row per (class, term)."""
-    tf = word_counts(docs.select("doc_id", label, "text"), plain_tokens(_text()), "term").join(
-        docs.select("doc_id", F.col(label).alias("class")), "doc_id")
-    per_class_term = tf.groupBy("class", "term").agg(F.sum("n").alias("_c"))
-    terms = tf.select("term").distinct()
+    # Words are counted straight into class totals; no table by document is needed.
+    per_class_term = (docs.select(F.col(label).alias("class"), F.explode(plain_tokens(_text())).alias("term"))
+                      .groupBy("class", "term").agg(F.count(F.lit(1)).alias("_c")))
+    terms = per_class_term.select("term").distinct()
     v = terms.agg(F.count(F.lit(1)).alias("_V"))
     classes = docs.groupBy(F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("_docs"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("_n_docs"))
