@@ -48,8 +48,11 @@ def plain_tokens(text: Column) -> Column:
 
 
 def word_counts(docs: DataFrame, tokens: Column, name: str = "word") -> DataFrame:
-    """(doc_id, word, n): occurrences of each word per document."""
-    return (docs.select("doc_id", F.explode(tokens).alias(name))
+    """(doc_id, word, n): occurrences of each word per document.
+
+    Texts are brought together by document before they are split, as a text is much smaller than its rows of words.
+    """
+    return (docs.repartition("doc_id").select("doc_id", F.explode(tokens).alias(name))
             .groupBy("doc_id", name).agg(F.count(F.lit(1)).alias("n")))
 
 
