@@ -32,7 +32,8 @@ MODEL_NAME = "delay_forest"
 
 def model_rows(raw: DataFrame) -> DataFrame:
     """Encoded flights with a feature vector, label and seeded split (20% test)."""
-    enc = encode_flights(raw)
+    # Dealt out by id, so that training tasks are even however the table's files are cut.
+    enc = encode_flights(raw.repartition("flight_id"))
     x = F.concat(F.array(*[F.col(c).cast("double") for c in NUMERIC]),
                  F.transform("origin_onehot", lambda v: v.cast("double")),
                  F.transform("dest_onehot", lambda v: v.cast("double")))

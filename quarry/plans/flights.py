@@ -34,7 +34,8 @@ def level_index(df: DataFrame, column: str) -> DataFrame:
 def one_hot_array(df: DataFrame, column: str, out: str) -> DataFrame:
     """Add ``out``: an int array with one 0/1 entry per sorted level of ``column``, all levels kept."""
     idx = level_index(df, column).withColumnRenamed("value", column)
-    joined = df.join(idx, column, "left")
+    # Every row gets an entry per level, so the levels are few enough to broadcast; rows of a busy level stay spread.
+    joined = df.join(F.broadcast(idx), column, "left")
     vec = F.transform(F.sequence(F.lit(0), F.col("_n_levels") - 1),
                       lambda i: F.when(i == F.col("idx"), F.lit(1)).otherwise(F.lit(0)))
     return joined.withColumn(out, vec).drop("idx", "_n_levels")
