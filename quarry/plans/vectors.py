@@ -260,11 +260,15 @@ def digit_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kernel_features(df: DataFrame, landmarks: DataFrame, gamma: float) -> DataFrame:
-    """exp(-gamma ||x - l||^2) against each landmark row (a bounded, broadcast set)."""
-    lm = landmarks.agg(F.array_sort(F.collect_list(F.struct("vec_id", "v"))).alias("_lm"))
-    j = attach_totals(df, lm)
-    k = F.transform("_lm", lambda l: F.exp(F.lit(-gamma) * squared_distance(F.col("v"), l["v"])))
-    return j.withColumn("features", array_to_vector(k)).drop("_lm")
+    """exp(-gamma ||x - l||^2) against each landmark row (a bounded set)."""
+    marks = np.array([r.v for r in landmarks.select("vec_id", "v").orderBy("vec_id", "v").collect()], float)
+
+    def kernel(v: pd.Series) -> pd.Series:
+        x = np.stack(v)
+        away = (x ** 2).sum(axis=1)[:, None] + (marks ** 2).sum(axis=1) - 2 * x @ marks.T
+        return pd.Series(list(np.exp(-gamma * np.maximum(away, 0))))
+
+    return df.withColumn("features", array_to_vector(F.pandas_udf(kernel, "array<double>")("v")))
 
 
 def vector_kernel_svm(spark: SparkSession, folder: str, n_landmarks: int = LANDMARKS) -> DataFrame:
