@@ -297,8 +297,12 @@ def _leaves(data: DataFrame, trees: int, leaf: int) -> DataFrame:
     draw = np.random.default_rng(0).normal(size=(trees, depth, DIM))
     # A trace of noise by id, so that equal vectors can be halved too.
     noise = 1 + 1e-9 * seeded_unit("vec_id", "leaf")
-    sides = F.array(*[F.array(*[F.aggregate(F.zip_with("v", F.array(*[F.lit(float(x)) for x in way]), lambda u, w: u * w), F.lit(1e-6),
-                                            lambda total, x: total + x) * noise for way in tree]).cast("array<double>") for tree in draw])
+
+    def project(v: pd.Series, noise: pd.Series) -> pd.Series:
+        along = (np.stack(v) @ draw.reshape(-1, DIM).T + 1e-6) * noise.to_numpy()[:, None]
+        return pd.Series([row.tolist() for row in along.reshape(-1, trees, depth)])
+
+    sides = F.pandas_udf(project, "array<array<double>>")("v", noise)
     rows = materialize(data.select("vec_id", F.posexplode(sides).alias("tree", "side"), F.lit(0).cast("long").alias("node")))
     for level in range(depth):
         cuts = rows.groupBy("tree", "node").agg(F.percentile_approx(F.get("side", F.lit(level)), 0.5, 1000).alias("cut"))
