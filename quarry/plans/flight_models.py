@@ -28,12 +28,15 @@ TEST_SHARE = 0.2
 VALID_SHARE = 0.4
 TREES = 100
 MODEL_NAME = "delay_forest"
+#: Flights per training task. Trees take several passes each, and every task of a pass reports to the driver.
+FLIGHTS_PER_TASK = 200_000
 
 
 def model_rows(raw: DataFrame) -> DataFrame:
     """Encoded flights with a feature vector, label and seeded split (20% test)."""
     # Dealt out by id, so that training tasks are even however the table's files are cut.
-    enc = encode_flights(raw.repartition("flight_id"))
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / FLIGHTS_PER_TASK))
+    enc = encode_flights(raw.repartition(tasks, "flight_id"))
     x = F.concat(F.array(*[F.col(c).cast("double") for c in NUMERIC]),
                  F.transform("origin_onehot", lambda v: v.cast("double")),
                  F.transform("dest_onehot", lambda v: v.cast("double")))
@@ -122,8 +125,8 @@ def early_stop(valid_loss: list[float], patience: int = 5) -> tuple[int, int]:
 def flight_delay_learning_curve(spark: SparkSession, folder: str, iterations: int = 100, patience: int = 5) -> DataFrame:
     """Binary log loss of the first i boosted trees on training and validation rows, with early stopping."""
     rows = model_rows(flights(spark, folder)).filter(F.col("split") == "train")
-    valid = rows.filter(F.col("u") < VALID_SHARE).cache()
-    train = rows.filter(F.col("u") >= VALID_SHARE).cache()
+    valid = rows.filter(F.col("u") < VALID_SHARE).select("features", "label").cache()
+    train = rows.filter(F.col("u") >= VALID_SHARE).select("features", "label").cache()
     # Boosting without subsampling is deterministic, so the first k trees of a longer fit equal a
     # k-tree fit: try a short fit first and grow it only while early stopping has not triggered.
     for n_trees in sorted({min(25, iterations), iterations}):

@@ -26,3 +26,11 @@ def test_class_totals_need_no_document_ids(spark):
 
 def test_training_flights_are_dealt_out_by_id(spark, sf001):
     assert "hashpartitioning(flight_id" in _plan(flight_models.model_rows(flights(spark, sf001)))
+
+
+def test_training_tasks_follow_the_number_of_flights(spark, sf001, monkeypatch):
+    raw = flights(spark, sf001)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(flight_models, "FLIGHTS_PER_TASK", raw.count() / tasks)
+    # More than the session's shuffle partitions and than its cores: the table alone decides.
+    assert flight_models.model_rows(raw).rdd.getNumPartitions() == tasks
