@@ -52,7 +52,7 @@ def feature_names(raw: DataFrame) -> list[str]:
 
 
 def train_forest(rows: DataFrame):
-    train = rows.filter(F.col("split") == "train").cache()
+    train = rows.filter(F.col("split") == "train").select("features", "label").cache()
     model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=TREES, seed=0).fit(train)
     return model, train
 

@@ -1,5 +1,6 @@
 """Shuffles that large tables depend on."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quarry.plans import flight_models, text
@@ -34,3 +35,11 @@ def test_training_tasks_follow_the_number_of_flights(spark, sf001, monkeypatch):
     monkeypatch.setattr(flight_models, "FLIGHTS_PER_TASK", raw.count() / tasks)
     # More than the session's shuffle partitions and than its cores: the table alone decides.
     assert flight_models.model_rows(raw).rdd.getNumPartitions() == tasks
+
+
+def test_the_forest_keeps_only_what_it_trains_on(spark, monkeypatch):
+    monkeypatch.setattr(flight_models, "TREES", 1)
+    rows = spark.createDataFrame([(i, [float(i)], float(i % 2), "train") for i in range(8)], "flight_id long, x array<double>, label double, split string")
+    _, train = flight_models.train_forest(rows.withColumn("features", array_to_vector("x")))
+    assert train.columns == ["features", "label"]
+    train.unpersist()
