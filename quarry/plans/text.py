@@ -8,6 +8,7 @@ merge). Document frequency joins are keyed by term, where adaptive execution spl
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,8 @@ STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "h
 BOOK_LIST_HEADING = "Top 100 EBooks yesterday"
 BOOK_SITE = "http://www.gutenberg.org"
 BOOK_SUFFIX = ".txt.utf-8"
+#: Documents per counting task, few enough for a task to hold all their words and counts in memory.
+DOCUMENTS_PER_TASK = 5_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,8 @@ def word_counts(docs: DataFrame, tokens: Column, name: str = "word") -> DataFram
 
     Texts are brought together by document before they are split, as a text is much smaller than its rows of words.
     """
-    return (docs.repartition("doc_id").select("doc_id", F.explode(tokens).alias(name))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(docs.count() / DOCUMENTS_PER_TASK))
+    return (docs.repartition(tasks, "doc_id").select("doc_id", F.explode(tokens).alias(name))
             .groupBy("doc_id", name).agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -43,3 +43,12 @@ def test_the_forest_keeps_only_what_it_trains_on(spark, monkeypatch):
     _, train = flight_models.train_forest(rows.withColumn("features", array_to_vector("x")))
     assert train.columns == ["features", "label"]
     train.unpersist()
+
+
+def test_counting_tasks_follow_the_number_of_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "a b a") for i in range(40)] + [(0, "a")], "doc_id long, text string")
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(text, "DOCUMENTS_PER_TASK", 41 / tasks)
+    counts = text.term_frequencies(docs)
+    assert counts.rdd.getNumPartitions() == tasks
+    assert sorted(map(tuple, counts.collect()))[:3] == [(0, "a", 3), (0, "b", 1), (1, "a", 2)]
