@@ -8,6 +8,8 @@ held-out 20% by WAPE (sum of absolute errors over the sum of amounts).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_unit
 from quarry.plans import registry
-from quarry.plans.taxi import prepared
+from quarry.plans.taxi import prepare_trips
+from quarry.sources import read_table
 
 FEATURES = ["vendorID", "passengerCount", "tripDistance", "month_num", "day_of_month", "day_of_week", "hour_of_day"]
 LABEL = "totalAmount"
 FOLDS = 5
+#: Trips per training task. Tree ensembles take hundreds of short passes, where starting tasks is most of the time.
+TRIPS_PER_TASK = 200_000
 
 
 def candidates() -> dict:
@@ -35,11 +40,17 @@ def wape(scored: DataFrame) -> float:
     return row["e"] / row["y"] if row["y"] else None
 
 
+def model_rows(trips: DataFrame) -> DataFrame:
+    """Prepared trips as a feature vector, the amount and the number ``u`` that splits them."""
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, math.ceil(trips.count() / TRIPS_PER_TASK))
+    data = prepare_trips(trips.repartition(tasks, "trip_id")).withColumn("u", seeded_unit("trip_id", 0))
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        data.withColumns({c: F.col(c).cast("double") for c in FEATURES})).select("features", LABEL, "u")
+
+
 def taxi_fare_model_search(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated RMSE and held-out WAPE per model family; the best is saved and logged."""
-    data = prepared(spark, folder).withColumn("u", seeded_unit("trip_id", 0))
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        data.withColumns({c: F.col(c).cast("double") for c in FEATURES}))
+    data = model_rows(read_table(spark, folder, "taxi_trips"))
     train = data.filter(F.col("u") >= 0.2).withColumn("fold", (F.floor((F.col("u") - 0.2) / 0.8 * FOLDS)).cast("int")).cache()
     test = data.filter(F.col("u") < 0.2)
     rmse = RegressionEvaluator(labelCol=LABEL, metricName="rmse")

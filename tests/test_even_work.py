@@ -3,8 +3,9 @@
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from quarry.plans import flight_models, text
+from quarry.plans import flight_models, taxi_models, text
 from quarry.plans.flights import flights
+from quarry.sources import read_table
 
 
 def _plan(df) -> str:
@@ -45,6 +46,14 @@ def test_the_forest_keeps_only_what_it_trains_on(spark, monkeypatch):
     train.unpersist()
 
 
+def test_search_tasks_follow_the_number_of_trips(spark, sf001, monkeypatch):
+    trips = read_table(spark, sf001, "taxi_trips")
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(taxi_models, "TRIPS_PER_TASK", trips.count() / tasks)
+    rows = taxi_models.model_rows(trips)
+    assert rows.rdd.getNumPartitions() == tasks and _plan(rows).count("Exchange") == 1
+
+
 def test_counting_tasks_follow_the_number_of_documents(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "a b a") for i in range(40)] + [(0, "a")], "doc_id long, text string")
     tasks = spark.sparkContext.defaultParallelism + 3
