@@ -30,12 +30,16 @@ TREES = 100
 MODEL_NAME = "delay_forest"
 #: Flights per training task. Trees take several passes each, and every task of a pass reports to the driver.
 FLIGHTS_PER_TASK = 200_000
+#: Feature values per training task. A flight has one per airport level, so with many airports a task holds fewer flights.
+VALUES_PER_TASK = 50_000_000
 
 
 def model_rows(raw: DataFrame) -> DataFrame:
     """Encoded flights with a feature vector, label and seeded split (20% test)."""
     # Dealt out by id, so that training tasks are even however the table's files are cut.
-    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / FLIGHTS_PER_TASK))
+    n, origins, dests = raw.agg(F.count("*"), F.approx_count_distinct("ORIGIN"), F.approx_count_distinct("DEST")).first()
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(n / FLIGHTS_PER_TASK),
+                math.ceil(n * (len(NUMERIC) + origins + dests) / VALUES_PER_TASK))
     enc = encode_flights(raw.repartition(tasks, "flight_id"))
     x = F.concat(F.array(*[F.col(c).cast("double") for c in NUMERIC]),
                  F.transform("origin_onehot", lambda v: v.cast("double")),

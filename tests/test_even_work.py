@@ -38,6 +38,18 @@ def test_training_tasks_follow_the_number_of_flights(spark, sf001, monkeypatch):
     assert flight_models.model_rows(raw).rdd.getNumPartitions() == tasks
 
 
+def test_training_tasks_hold_fewer_flights_when_there_are_more_airports(spark, monkeypatch):
+    monkeypatch.setattr(flight_models, "VALUES_PER_TASK", 40, raising=False)
+    columns = "flight_id long, MONTH int, DAY_OF_MONTH int, DAY_OF_WEEK int, CRS_DEP_TIME int, ARR_DEL15 double, ORIGIN string, DEST string"
+
+    def tasks(airports: int) -> int:
+        rows = [(i, 6, 1, 4, 900, 0.0, f"A{i % airports}", f"B{i % airports}") for i in range(40)]
+        return flight_models.model_rows(spark.createDataFrame(rows, columns)).rdd.getNumPartitions()
+
+    # 40 flights of 4 + 2 x airports values each; the number of airports is an estimate.
+    assert tasks(2) == max(8, spark.sparkContext.defaultParallelism) and 75 <= tasks(40) <= 95
+
+
 def test_the_forest_keeps_only_what_it_trains_on(spark, monkeypatch):
     monkeypatch.setattr(flight_models, "TREES", 1)
     rows = spark.createDataFrame([(i, [float(i)], float(i % 2), "train") for i in range(8)], "flight_id long, x array<double>, label double, split string")
